@@ -13,7 +13,7 @@ from importlib import resources
 
 from tidewatch.config import DEFAULT_AS_OF
 
-_BLOCKS = ("typed_inputs", "scores")
+_BLOCKS = ("typed_inputs", "scores", "reply_checks")
 
 
 def _read(name: str) -> str:
