@@ -16,7 +16,7 @@ from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.operators import activity, audits, cleaning, enrichment, ranking, reports, scoring
 from tidewatch.plans import publish
 from tidewatch.plans.pipeline import EngagementRun
-from tidewatch.plans.workspace import output_dir
+from tidewatch.plans.workspace import output_dir, run_dir
 from tidewatch.sources.sinks import write_table
 from tidewatch.sources.tables import METRIC_COLUMNS, read_raw_inputs
 
@@ -380,3 +380,63 @@ def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, [dt.date(2026, 5, 18), dt.date(2026, 5, 25)], output_dir(spark, "transition_snapshots")
     )
     return history.tier_transitions(snaps, dt.date(2026, 5, 18), dt.date(2026, 5, 25))
+
+
+# ------------------------------------------------------------------------ incremental and streaming
+
+
+def roster_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student dimension after an initial load and a twice-merged delta."""
+    from tidewatch.plans import incremental
+
+    store = run_dir(spark, "student_dimension")
+    return incremental.roster_merge(spark, read_raw_inputs(spark, tables_dir).roster, store)
+
+
+def profile_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored profile refreshed batch by batch, with a stop and a restart half way."""
+    from tidewatch.plans import incremental
+
+    store = run_dir(spark, "profile_refresh")
+    incremental.refresh_profile(spark, tables_dir, store, stop_after=12)
+    incremental.refresh_profile(spark, tables_dir, store)
+    incremental.refresh_profile(spark, tables_dir, store)  # nothing left: changes nothing
+    return incremental.stored_profile(spark, store)
+
+
+def _arrival_waves(spark: SparkSession, table: DataFrame, landing: str):
+    """Stage the lines as two waves of arriving files split at the middle load time."""
+    from tidewatch.streaming.landing import stage_arrivals
+
+    lo, hi = table.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    mid = lo + (hi - lo) / 2 if lo is not None else None
+    yield lambda: stage_arrivals(table, landing, before=mid)
+    yield lambda: stage_arrivals(table, landing, after=mid)
+
+
+def activity_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals maintained by a streaming query over metric lines arriving in two waves,
+    restarted from its checkpoint between them."""
+    from tidewatch.streaming import activity_totals as stream
+
+    base = run_dir(spark, "activity_stream")
+    lines = read_raw_inputs(spark, tables_dir).metrics
+    landing, table, ckpt = base + "/landing", base + "/totals", base + "/checkpoint"
+    for stage in _arrival_waves(spark, lines, landing):
+        stage()
+        stream.totals_query(spark, landing, lines.schema, table, ckpt).awaitTermination()
+    return stream.read_totals(spark, table)
+
+
+def note_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest notes maintained by a streaming query over note lines arriving in two
+    waves, restarted from its checkpoint between them."""
+    from tidewatch.streaming import latest_note as stream
+
+    base = run_dir(spark, "note_stream")
+    lines = read_raw_inputs(spark, tables_dir).notes
+    landing, table, ckpt = base + "/landing", base + "/latest", base + "/checkpoint"
+    for stage in _arrival_waves(spark, lines, landing):
+        stage()
+        stream.latest_note_query(spark, landing, lines.schema, table, ckpt).awaitTermination()
+    return stream.read_latest_notes(spark, table)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,8 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     root = _conf(spark, OUTPUT_CONF) or os.path.join(shared_dir(spark), "tidewatch")
     shared_dir(spark)
     return os.path.join(root, *parts)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a stateful job (its stores and checkpoints)."""
+    return output_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
