@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import is_blank_id, lenient_date, lenient_double, null_token, numeric_status
 from tidewatch.operators.sequence import number_rows
 from tidewatch.sources.tables import METRIC_COLUMNS, NOTE_COLUMNS, ROSTER_COLUMNS, RawInputs
+from tidewatch.workspace import stash
 
 EVENT_COLUMNS = ("type", "source", "column", "row_id", "student_id", "raw_value", "assigned")
 MEASURES = ("session_attended_min", "practice_questions")
@@ -68,7 +69,7 @@ def tokenize_inputs(raw: RawInputs) -> TokenizedInputs:
     )
 
 
-def repair_ids(tok: TokenizedInputs, upto: str = "notes") -> DataFrame:
+def repair_ids(tok: TokenizedInputs, upto: str = "notes", materialize: bool = True) -> DataFrame:
     """Placeholder assignment: one row per missing ID cell.
 
     Columns: source, column, row_id, raw_value (text as read), assigned. Numbering runs
@@ -92,13 +93,17 @@ def repair_ids(tok: TokenizedInputs, upto: str = "notes") -> DataFrame:
     for p in parts[1:]:
         cells = cells.unionByName(p)
     numbered = number_rows(cells, keys=[("_cell", False)], tiebreak="row_id", out="_n")
-    return numbered.select(
+    placeholders = numbered.select(
         "source",
         "column",
         "row_id",
         "raw_value",
         F.format_string("UNKNOWN_%03d", F.col("_n")).alias("assigned"),
     )
+    # Materialised once (a table in the shared folder): it holds only defective cells, and
+    # every typed table and the audit join it, so the numbering plan is neither recomputed
+    # per consumer nor copied into every downstream plan.
+    return stash(placeholders, "placeholders") if materialize else placeholders
 
 
 def _apply_placeholders(

@@ -34,7 +34,8 @@ TOP_COLUMNS = ("rank", "student_id", "student_name", "campus_id", "risk_score",
 
 def priority_list(scored: DataFrame) -> DataFrame:
     """All students numbered 1..N by risk score (highest first)."""
-    ranked = number_rows(scored, keys=[("risk_score", True)], tiebreak="_ord", out="rank")
+    base = scored.select(*PRIORITY_COLUMNS[1:], "_ord")
+    ranked = number_rows(base, keys=[("risk_score", True)], tiebreak="_ord", out="rank")
     return ranked.select(*PRIORITY_COLUMNS, "_ord")
 
 
@@ -47,7 +48,7 @@ def mask_messages(df: DataFrame) -> DataFrame:
 
 def campus_priority_list(enriched: DataFrame) -> DataFrame:
     """Per non-null campus, students numbered 1..n by score, drafted text only if at risk."""
-    with_campus = mask_messages(enriched.where(F.col("campus_id").isNotNull()))
+    with_campus = mask_messages(enriched.where(F.col("campus_id").isNotNull())).select(*CAMPUS_COLUMNS[1:], "_ord")
     ranked = number_rows(
         with_campus, keys=[("risk_score", True)], tiebreak="_ord", partition_by=["campus_id"], out="rank"
     )
@@ -109,7 +110,8 @@ def search_students(
         cond = cond & (F.col("risk_level") == F.lit(tier))
     if query is not None:
         cond = cond & F.coalesce(F.lower(F.col("student_name")).contains(query.lower()), F.lit(False))
-    hits = scored.where(cond).withColumn("_sort_score", F.coalesce(F.col("risk_score"), F.lit(0.0)))
+    hits = scored.where(cond).select(*PRIORITY_COLUMNS[1:], "_ord")
+    hits = hits.withColumn("_sort_score", F.coalesce(F.col("risk_score"), F.lit(0.0)))
     ranked = number_rows(hits, keys=[("_sort_score", True)], tiebreak="_ord", out="rank")
     return ranked.select(*PRIORITY_COLUMNS, "_ord")
 
@@ -118,7 +120,9 @@ def assign_batches(at_risk: DataFrame, batch_size: int = 10) -> DataFrame:
     """Per campus (null campus is a group too): CRITICAL first, then score descending, then
     roster line; position 1..n and batch_no = (position - 1) div batch_size."""
     tier_rank = F.when(F.col("risk_level") == TIERS[0], F.lit(0)).otherwise(F.lit(1))
-    staged = at_risk.withColumn("_tier_rank", tier_rank)
+    from tidewatch.operators.enrichment import PROMPT_FIELDS
+
+    staged = at_risk.select("campus_id", "_ord", *PROMPT_FIELDS).withColumn("_tier_rank", tier_rank)
     ranked = number_rows(
         staged,
         keys=[("_tier_rank", False), ("risk_score", True)],

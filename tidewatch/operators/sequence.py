@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.workspace import stash
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
@@ -37,17 +39,25 @@ def number_rows(
     partition_by: Sequence[str] = (),
     out: str = "rank",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add `out` = 1..n within each `partition_by` group.
 
     Rows are ordered by `keys` (column name, descending?) with nulls last, then by the
     numeric `tiebreak` ascending, which must be unique within a group. Null group values
     form a group of their own.
+
+    The input is read three times (counts, offsets, numbering). With `materialize` it is
+    written once to the shared folder first, so an expensive upstream plan runs once
+    and every branch sees exactly the same rows; callers should narrow it to the columns
+    they need beforehand.
     """
     key_names = [k for k, _ in keys]
     part = list(partition_by)
     bucket = "_seq_bucket"
     d = df.withColumn(bucket, F.floor(F.col(tiebreak) / F.lit(bucket_width)))
+    if materialize:
+        d = stash(d, "numbering")
     grp = part + key_names + [bucket]
 
     counts = d.groupBy(*grp).agg(F.count(F.lit(1)).alias("_seq_n"))
@@ -80,15 +90,15 @@ def number_sorted(df: DataFrame, order: Sequence[Column], out: str = "position")
     """Add `out` = 1..n in the total order `order` (which must be a strict order).
 
     For keys of unbounded cardinality (text): a range-partitioned sort, materialised once
-    with a reliable checkpoint so that partition indexes are stable, then per-partition
+    (written to the shared folder) so that partition indexes are stable, then per-partition
     offsets (one small row per partition) are added to each row's index in its partition.
     """
     s = (
         df.orderBy(*order)
         .withColumn("_sq_p", F.spark_partition_id().cast("long"))
         .withColumn("_sq_m", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    s = stash(s, "sorted")
     local = F.col("_sq_m") - F.shiftleft(F.col("_sq_p"), 33)
     counts = s.groupBy("_sq_p").agg(F.count(F.lit(1)).alias("_sq_n"))
     w = Window.orderBy("_sq_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from tidewatch.config import DEFAULT_AS_OF
 from tidewatch.operators import activity, audits, cleaning, enrichment, ranking, reports, scoring
 from tidewatch.plans import publish
 from tidewatch.plans.pipeline import EngagementRun
-from tidewatch.plans.workspace import output_dir, run_dir
+from tidewatch.workspace import output_dir, run_dir
 from tidewatch.sources.sinks import write_table
 from tidewatch.sources.tables import METRIC_COLUMNS, read_raw_inputs
 

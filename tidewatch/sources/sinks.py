@@ -1,6 +1,6 @@
 """Writers of the deliverables, each followed by a read-back of what was written.
 
-Outputs live under one root folder (see `tidewatch.plans.workspace`); every writer
+Outputs live under one root folder (see `tidewatch.workspace`); every writer
 replaces the earlier copy of its own output.
 """
 

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "tidewatch.outputDir"
 LOCAL_CONF = "tidewatch.localDir"  # private folder of a local session without a checkpoint dir
@@ -50,3 +50,15 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a stateful job (its stores and checkpoints)."""
     return output_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stash(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as a Parquet table in the shared folder and return the table read back.
+
+    Used to cut lineage and to run an expensive subplan once when several branches read
+    it; unlike an eager checkpoint, the subplan is computed in a single job.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, "stash", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
