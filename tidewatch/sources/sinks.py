@@ -36,9 +36,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Reading with a null marker that never occurs keeps a quoted empty field ("") as the empty
+# string, while an unquoted empty field (how nulls are written) still reads as null.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue=READ_NULL_MARKER).schema(schema).csv(path)
 
 
 def write_campus_outputs(ranked: DataFrame, path: str, partitions: int | None = None) -> None:
