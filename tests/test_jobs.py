@@ -98,3 +98,16 @@ def test_approximations_stay_close(spark, small_dir):
             tol = max(1, math.ceil(0.01 * len(s)))
             ranks = [i + 1 for i, x in enumerate(s) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_one_pass_snapshots_equal_per_day_scores(spark, tiny_dir):
+    from tidewatch.plans import history
+
+    days = [dt.date(2026, 5, 12), dt.date(2026, 5, 19), dt.date(2026, 5, 25)]
+    one_pass = history.snapshot_scores(EngagementRun(spark, tiny_dir), days)
+    got = {(r.snapshot_date, r.student_id): (r.risk_score, r.risk_level) for r in one_pass.collect()}
+    want = {}
+    for d in days:
+        for r in history.snapshot(spark, tiny_dir, d).collect():
+            want[(r.snapshot_date, r.student_id)] = (r.risk_score, r.risk_level)
+    assert got == want

@@ -44,6 +44,12 @@ def trend(series: Column, p: ScoringParams = ScoringParams()) -> tuple[Column, C
     hn = F.least(n, F.lit(p.trend_head))
     head = _mean(F.slice(series, F.lit(1), hn), hn)
     tail = _mean(F.slice(series, F.lit(-p.trend_tail), F.lit(p.trend_tail)), F.lit(p.trend_tail))
+    return trend_from_means(enough, head, tail, p)
+
+
+def trend_from_means(enough: Column, head: Column, tail: Column, p: ScoringParams = ScoringParams()) -> tuple[Column, Column]:
+    """(component, direction) from the head and tail means; `enough` is false when the
+    series is missing or shorter than the tail."""
     component = (
         F.when(~enough, F.lit(p.neutral_trend))
         .when(tail < head, F.lit(100.0))
@@ -58,8 +64,8 @@ def trend(series: Column, p: ScoringParams = ScoringParams()) -> tuple[Column, C
     return component, direction
 
 
-def note_age(latest_note_date: Column, as_of: dt.date, p: ScoringParams = ScoringParams()) -> Column:
-    days = F.datediff(F.lit(as_of), latest_note_date).cast("double")
+def note_age(latest_note_date: Column, as_of: dt.date | Column, p: ScoringParams = ScoringParams()) -> Column:
+    days = F.datediff(as_of if isinstance(as_of, Column) else F.lit(as_of), latest_note_date).cast("double")
     return clamp(F.coalesce(days, F.lit(float(p.note_age_cap))), 0.0, float(p.note_age_cap))
 
 
@@ -80,13 +86,21 @@ def recommended_action(level: Column) -> Column:
 
 
 def score_students(
-    profile: DataFrame, as_of: dt.date = DEFAULT_AS_OF, p: ScoringParams = ScoringParams()
+    profile: DataFrame,
+    as_of: dt.date | Column = DEFAULT_AS_OF,
+    p: ScoringParams = ScoringParams(),
+    trend_parts: tuple[Column, Column] | None = None,
 ) -> DataFrame:
-    """Add the eleven score columns to a profile; other columns are left as they are."""
+    """Add the eleven score columns to a profile; other columns are left as they are.
+
+    `as_of` may be a date or a date column (one clock per row). `trend_parts`, if given,
+    is (component, direction) computed elsewhere, for profiles that carry the head and
+    tail means instead of the full series.
+    """
     w = float(p.window_days)
     days = F.col("attendance_days")
     q = F.col("practice_total_q")
-    trend_c, trend_dir = trend(F.col("daily_session_series"), p)
+    trend_c, trend_dir = trend_parts if trend_parts is not None else trend(F.col("daily_session_series"), p)
     staged = profile.withColumns(
         {
             "attendance_rate": days / F.lit(w),
