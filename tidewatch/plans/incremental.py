@@ -105,8 +105,22 @@ def _typed_fact_lines(raw: RawInputs) -> tuple[DataFrame, DataFrame]:
     return metrics, notes
 
 
+LINES = "_lines"  # array<struct<_ord, m, q, d>>: the student's metric lines, sorted by line
+
+
 def _delta_profile(metrics: DataFrame, notes: DataFrame) -> DataFrame:
-    acts = activity.activity_summary(metrics)
+    line = F.struct(
+        F.col("_ord"),
+        F.col("session_attended_min").alias("m"),
+        F.col("practice_questions").alias("q"),
+        F.col("metric_date").alias("d"),
+    )
+    acts = metrics.groupBy("student_id").agg(
+        F.sum("session_attended_min").alias("session_total_min"),
+        F.sum("practice_questions").alias("practice_total_q"),
+        F.count_if(F.col("session_attended_min") > 0).cast("long").alias("attendance_days"),
+        F.collect_list(line).alias(LINES),
+    )
     key = F.struct(F.col("note_date").isNotNull().alias("dated"), F.col("note_date").alias("d"), F.col("_ord").alias("o"))
     latest = notes.groupBy("student_id").agg(
         F.max_by(F.struct(F.col("note_date"), F.col("note_text")), key).alias("_n"), F.max(key).alias(NOTE_KEY)
@@ -115,27 +129,30 @@ def _delta_profile(metrics: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def apply_delta(profile: DataFrame, delta: DataFrame) -> DataFrame:
-    """Fold one load batch into the stored profile (roster students only)."""
+    """Fold one load batch into the stored profile (roster students only).
+
+    Lines are merged by line number, whatever order the batches arrive in.
+    """
     d = delta.select(
         "student_id",
-        *[F.col(c).alias(f"_d_{c}") for c in (*activity.TOTAL_COLUMNS, *activity.SERIES_COLUMNS)],
+        *[F.col(c).alias(f"_d_{c}") for c in activity.TOTAL_COLUMNS],
+        F.col(LINES).alias("_d_lines"),
         F.col("_n").alias("_d_n"),
         F.col(NOTE_KEY).alias("_d_key"),
     )
     j = profile.join(d, "student_id", "left")
     newer = F.col("_d_key").isNotNull() & (F.col(NOTE_KEY).isNull() | (F.col("_d_key") > F.col(NOTE_KEY)))
-
-    def cat(c: str):
-        return F.when(F.col(f"_d_{c}").isNull(), F.col(c)).when(F.col(c).isNull(), F.col(f"_d_{c}")).otherwise(
-            F.concat(F.col(c), F.col(f"_d_{c}"))
-        )
-
+    lines = (
+        F.when(F.col("_d_lines").isNull(), F.col(LINES))
+        .when(F.col(LINES).isNull(), F.array_sort(F.col("_d_lines")))
+        .otherwise(F.array_sort(F.concat(F.col(LINES), F.col("_d_lines"))))
+    )
     return j.select(
         *ROSTER_COLUMNS,
         (F.col("session_total_min") + F.coalesce("_d_session_total_min", F.lit(0.0))).alias("session_total_min"),
         (F.col("practice_total_q") + F.coalesce("_d_practice_total_q", F.lit(0.0))).alias("practice_total_q"),
         (F.col("attendance_days") + F.coalesce("_d_attendance_days", F.lit(0))).cast("long").alias("attendance_days"),
-        *[cat(c).alias(c) for c in activity.SERIES_COLUMNS],
+        lines.alias(LINES),
         F.when(newer, F.col("_d_n.note_date")).otherwise(F.col("latest_note_date")).alias("latest_note_date"),
         F.when(newer, F.col("_d_n.note_text")).otherwise(F.col("latest_note_text")).alias("latest_note_text"),
         "_ord",
@@ -149,9 +166,7 @@ def _empty_profile(roster: DataFrame) -> DataFrame:
         F.lit(0.0).alias("session_total_min"),
         F.lit(0.0).alias("practice_total_q"),
         F.lit(0).cast("long").alias("attendance_days"),
-        F.lit(None).cast("array<double>").alias("daily_session_series"),
-        F.lit(None).cast("array<double>").alias("daily_practice_series"),
-        F.lit(None).cast("array<date>").alias("daily_dates"),
+        F.lit(None).cast("array<struct<_ord:bigint,m:double,q:double,d:date>>").alias(LINES),
         F.lit(None).cast("date").alias("latest_note_date"),
         F.lit(None).cast("string").alias("latest_note_text"),
         "_ord",
@@ -204,5 +219,11 @@ def refresh_profile(
 
 
 def stored_profile(spark: SparkSession, store: str) -> DataFrame:
-    return _latest_version(spark, os.path.join(store, "profile"))[1].select(*activity.PROFILE_COLUMNS)
+    t = _latest_version(spark, os.path.join(store, "profile"))[1]
+    series = {
+        "daily_session_series": F.transform(LINES, lambda x: x["m"]),
+        "daily_practice_series": F.transform(LINES, lambda x: x["q"]),
+        "daily_dates": F.transform(LINES, lambda x: x["d"]),
+    }
+    return t.withColumns(series).select(*activity.PROFILE_COLUMNS)
 
