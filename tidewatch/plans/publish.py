@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,28 +107,49 @@ def write_run_log(log: DataFrame, path: str) -> DataFrame:
     return sinks.read_json(log.sparkSession, path, reports.RUN_LOG_SCHEMA)
 
 
-def publish_outputs(run, enriched: DataFrame, out_dir: str, started: dt.datetime, usage: DataFrame | None = None) -> DataFrame:
+def publish_outputs(
+    run,
+    enriched: DataFrame,
+    out_dir: str,
+    started: dt.datetime,
+    usage: DataFrame | None = None,
+    parallel_writes: int = 4,
+    quality: DataFrame | None = None,
+) -> DataFrame:
     """Write every deliverable of a run and report each with its rows as read back.
 
-    `enriched` must carry `_ord` (the surviving roster line) for tie-breaking.
+    `enriched` must carry `_ord` (the surviving roster line) for tie-breaking; `quality`
+    is the quality summary if already computed (else it is derived from the run).
     """
     spark: SparkSession = enriched.sparkSession
     base = sinks.write_table(enriched, os.path.join(out_dir, "enriched"))
-    written: dict[str, DataFrame] = {}
-    written["priority_list"] = sinks.write_table(
-        ranking.priority_list(base).select(*ranking.PRIORITY_COLUMNS), os.path.join(out_dir, "priority_list")
-    )
-    written["campus_sink"] = write_campus_lists(base, os.path.join(out_dir, "campus"))
-    written["outbox_csv_sink"] = write_outbox(base, os.path.join(out_dir, "outbox"))
-    written["dashboard_json_sink"] = write_dashboard(base, os.path.join(out_dir, "dashboard"))
-    written["tier_distribution"] = sinks.write_table(reports.tier_distribution(base), os.path.join(out_dir, "tier_distribution"))
-    written["campus_summary"] = sinks.write_table(reports.campus_summary(base), os.path.join(out_dir, "campus_summary"))
-    written["top_at_risk"] = sinks.write_table(ranking.top_at_risk(base), os.path.join(out_dir, "top_at_risk"))
-    written["tier_exemplars"] = sinks.write_table(ranking.tier_exemplars(base), os.path.join(out_dir, "tier_exemplars"))
-    written["quality_summary"] = sinks.write_table(run.quality_summary, os.path.join(out_dir, "quality_summary"))
     usage = usage if usage is not None else run.usage_without_model(base)
+
+    def at(name: str) -> str:
+        return os.path.join(out_dir, name)
+
+    writers = {
+        "priority_list": lambda: sinks.write_table(
+            ranking.priority_list(base).select(*ranking.PRIORITY_COLUMNS), at("priority_list")
+        ),
+        "campus_sink": lambda: write_campus_lists(base, at("campus")),
+        "outbox_csv_sink": lambda: write_outbox(base, at("outbox")),
+        "dashboard_json_sink": lambda: write_dashboard(base, at("dashboard")),
+        "tier_distribution": lambda: sinks.write_table(reports.tier_distribution(base), at("tier_distribution")),
+        "campus_summary": lambda: sinks.write_table(reports.campus_summary(base), at("campus_summary")),
+        "top_at_risk": lambda: sinks.write_table(ranking.top_at_risk(base), at("top_at_risk")),
+        "tier_exemplars": lambda: sinks.write_table(ranking.tier_exemplars(base), at("tier_exemplars")),
+        "quality_summary": lambda: sinks.write_table(
+            quality if quality is not None else run.quality_summary, at("quality_summary")
+        ),
+    }
+    # The outputs are independent scans of the written enriched table: submit them as
+    # concurrent Spark jobs so small outputs do not wait for each other.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writers.items()}
+        written: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
     log = reports.run_summary(started, base, usage, written["quality_summary"])
-    written["run_log_sink"] = write_run_log(log, os.path.join(out_dir, "run_log"))
+    written["run_log_sink"] = write_run_log(log, at("run_log"))
     counts = None
     for name, df in written.items():
         c = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("output"), "rows")
