@@ -69,7 +69,9 @@ def format_fixed(c: Column | str, decimals: int) -> Column:
     scale = 10**decimals
     n = _scaled_exact_rint(x, scale)
     a = F.abs(n).cast("long")
-    sign = F.when((n < 0) | ((n == 0) & (x < 0)), F.lit("-")).otherwise(F.lit(""))
+    # Negative values keep their sign even when they round to zero (-0.04 -> '-0.0'), and
+    # so does a negative zero; its text is the one place the sign of -0.0 shows.
+    sign = F.when(F.startswith(x.cast("string"), F.lit("-")), F.lit("-")).otherwise(F.lit(""))
     if decimals == 0:
         return F.concat(sign, a.cast("string"))
     frac = F.lpad((a % F.lit(scale)).cast("string"), decimals, "0")
