@@ -225,25 +225,51 @@ def _event(
     )
 
 
-def parse_date_events(typed: DataFrame, source: str, column: str) -> DataFrame:
-    bad = typed.where(F.col(f"_tok_{column}").isNotNull() & F.col(column).isNull())
-    return _event(bad, "bad_date", source, column, F.col("student_id"), F.col(_raw(column)))
+def _line_events(typed: DataFrame, source: str, candidates: list[tuple[Column, str, str]]) -> DataFrame:
+    """All events of one typed table in a single pass: each line builds an array of its
+    candidate events (null where the condition fails), and the non-null ones are exploded."""
+    structs = [
+        F.when(
+            cond,
+            F.struct(
+                F.lit(type_).alias("type"),
+                F.lit(column).alias("column"),
+                F.col(_raw(column)).cast("string").alias("raw_value"),
+            ),
+        )
+        for cond, type_, column in candidates
+    ]
+    found = typed.select(
+        F.col("_ord").cast("long").alias("row_id"),
+        "student_id",
+        F.explode(F.filter(F.array(*structs), lambda e: e.isNotNull())).alias("_e"),
+    )
+    return found.select(
+        F.col("_e.type").alias("type"),
+        F.lit(source).alias("source"),
+        F.col("_e.column").alias("column"),
+        "row_id",
+        "student_id",
+        F.col("_e.raw_value").alias("raw_value"),
+        F.lit(None).cast("string").alias("assigned"),
+    )
+
 
+def _bad_date(column: str) -> Column:
+    return F.col(f"_tok_{column}").isNotNull() & F.col(column).isNull()
 
-def numeric_events(typed_metrics: DataFrame) -> DataFrame:
-    out = None
+
+def metric_events(typed_metrics: DataFrame) -> DataFrame:
+    """bad_date, missing_numeric and type_mismatch events of the metric lines."""
+    candidates = [(_bad_date("metric_date"), "bad_date", "metric_date")]
     for c in MEASURES:
         for status in ("missing_numeric", "type_mismatch"):
-            e = _event(
-                typed_metrics.where(F.col(f"_status_{c}") == status),
-                status,
-                "metrics",
-                c,
-                F.col("student_id"),
-                F.col(_raw(c)),
-            )
-            out = e if out is None else out.unionByName(e)
-    return out
+            candidates.append((F.col(f"_status_{c}") == status, status, c))
+    return _line_events(typed_metrics, "metrics", candidates)
+
+
+def note_events(typed_notes: DataFrame) -> DataFrame:
+    return _line_events(typed_notes, "notes", [(_bad_date("note_date"), "bad_date", "note_date")])
 
 
 def missing_id_events(placeholders: DataFrame, roster_lines: DataFrame) -> DataFrame:
@@ -284,9 +310,8 @@ class CleanInputs:
 
     def quality_events(self) -> DataFrame:
         ev = missing_id_events(self.placeholders, self.roster_lines)
-        ev = ev.unionByName(parse_date_events(self.metrics, "metrics", "metric_date"))
-        ev = ev.unionByName(parse_date_events(self.notes, "notes", "note_date"))
-        ev = ev.unionByName(numeric_events(self.metrics))
+        ev = ev.unionByName(metric_events(self.metrics))
+        ev = ev.unionByName(note_events(self.notes))
         ev = ev.unionByName(duplicate_events(self.deduped))
         return ev.select(*EVENT_COLUMNS)
 
