@@ -225,9 +225,12 @@ def _event(
     )
 
 
-def _line_events(typed: DataFrame, source: str, candidates: list[tuple[Column, str, str]]) -> DataFrame:
+def _line_events(
+    typed: DataFrame, source: str, candidates: list[tuple[Column, str, str]], keep: tuple[str, ...] = ()
+) -> DataFrame:
     """All events of one typed table in a single pass: each line builds an array of its
-    candidate events (null where the condition fails), and the non-null ones are exploded."""
+    candidate events (null where the condition fails), and the non-null ones are exploded.
+    `keep` names line columns to carry along (such as the export file)."""
     structs = [
         F.when(
             cond,
@@ -242,6 +245,7 @@ def _line_events(typed: DataFrame, source: str, candidates: list[tuple[Column, s
     found = typed.select(
         F.col("_ord").cast("long").alias("row_id"),
         "student_id",
+        *keep,
         F.explode(F.filter(F.array(*structs), lambda e: e.isNotNull())).alias("_e"),
     )
     return found.select(
@@ -252,6 +256,7 @@ def _line_events(typed: DataFrame, source: str, candidates: list[tuple[Column, s
         "student_id",
         F.col("_e.raw_value").alias("raw_value"),
         F.lit(None).cast("string").alias("assigned"),
+        *keep,
     )
 
 
@@ -259,17 +264,21 @@ def _bad_date(column: str) -> Column:
     return F.col(f"_tok_{column}").isNotNull() & F.col(column).isNull()
 
 
-def metric_events(typed_metrics: DataFrame) -> DataFrame:
-    """bad_date, missing_numeric and type_mismatch events of the metric lines."""
-    candidates = [(_bad_date("metric_date"), "bad_date", "metric_date")]
+def metric_events(typed_metrics: DataFrame, with_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """bad_date, missing_numeric and type_mismatch events of the metric lines (and, with
+    `with_ids`, their missing_id events, read from the repaired lines themselves)."""
+    candidates = [(F.col("_id_repaired"), "missing_id", "student_id")] if with_ids else []
+    candidates.append((_bad_date("metric_date"), "bad_date", "metric_date"))
     for c in MEASURES:
         for status in ("missing_numeric", "type_mismatch"):
             candidates.append((F.col(f"_status_{c}") == status, status, c))
-    return _line_events(typed_metrics, "metrics", candidates)
+    return _line_events(typed_metrics, "metrics", candidates, keep)
 
 
-def note_events(typed_notes: DataFrame) -> DataFrame:
-    return _line_events(typed_notes, "notes", [(_bad_date("note_date"), "bad_date", "note_date")])
+def note_events(typed_notes: DataFrame, with_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    candidates = [(F.col("_id_repaired"), "missing_id", "student_id")] if with_ids else []
+    candidates.append((_bad_date("note_date"), "bad_date", "note_date"))
+    return _line_events(typed_notes, "notes", candidates, keep)
 
 
 def missing_id_events(placeholders: DataFrame, roster_lines: DataFrame) -> DataFrame:

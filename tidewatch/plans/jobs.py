@@ -299,7 +299,7 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, as_of: dt.date
 
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return audits.quality_by_source_file(run.quality_events, run.raw)
+    return audits.quality_by_source_file(run.typed_metrics, run.typed_notes)
 
 
 def roster_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
