@@ -9,11 +9,12 @@ where a query names them.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from importlib import resources
 
 from tidewatch.config import DEFAULT_AS_OF
 
-_BLOCKS = ("typed_inputs", "scores", "reply_checks")
+_BLOCKS = ("typed_inputs", "scores", "reply_checks", "templates")
 
 
 def _read(name: str) -> str:
@@ -27,6 +28,9 @@ def names() -> list[str]:
 
 def query(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
     text = _read(name)
+    # `{scores:<table>}` scores another profile-shaped CTE than `profile`.
+    for table in re.findall(r"\{scores:(\w+)\}", text):
+        text = text.replace("{scores:" + table + "}", _read("scores").replace("FROM profile)", f"FROM {table})"))
     for block in _BLOCKS:
         text = text.replace("{" + block + "}", _read(block))
     return text.replace("{as_of}", as_of.isoformat())
