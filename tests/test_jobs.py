@@ -111,3 +111,19 @@ def test_one_pass_snapshots_equal_per_day_scores(spark, tiny_dir):
         for r in history.snapshot(spark, tiny_dir, d).collect():
             want[(r.snapshot_date, r.student_id)] = (r.risk_score, r.risk_level)
     assert got == want
+
+
+def test_risk_history_lists_each_snapshot_in_day_order(spark, tiny_dir):
+    from tidewatch.plans import history
+
+    days = [dt.date(2026, 5, 20), dt.date(2026, 5, 12), dt.date(2026, 5, 25)]
+    snaps = history.snapshot_scores(EngagementRun(spark, tiny_dir), days)
+    hist = {r.student_id: r for r in history.student_risk_history(snaps).collect()}
+    want = {}
+    for r in snaps.collect():
+        want.setdefault(r.student_id, []).append((r.snapshot_date, r.risk_score, r.risk_level))
+    assert set(hist) == set(want)
+    for sid, points in want.items():
+        points.sort()
+        h = hist[sid]
+        assert list(zip(h.snapshot_dates, h.risk_scores, h.risk_levels)) == points

@@ -226,3 +226,30 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFram
         F.percentile_approx("risk_score", [0.5, 0.9], accuracy).alias("_q"),
     )
     return agg.select("campus_id", "students", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def campus_weekly_engagement(typed_metrics: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per campus and ISO week (Monday start): active students, minutes and questions, and
+    the change in active students from the campus's previous week with activity."""
+    dated = typed_metrics.where(F.col("metric_date").isNotNull()).select(
+        "student_id",
+        F.date_trunc("week", F.col("metric_date")).cast("date").alias("week_start"),
+        "session_attended_min",
+        "practice_questions",
+    )
+    per_student = dated.groupBy("student_id", "week_start").agg(
+        F.sum("session_attended_min").alias("m"),
+        F.sum("practice_questions").alias("q"),
+        F.max(F.col("session_attended_min") > 0).alias("active"),
+    )
+    campuses = roster.where(F.col("campus_id").isNotNull()).select("student_id", "campus_id")
+    weekly = per_student.join(campuses, "student_id", "inner").groupBy("campus_id", "week_start").agg(
+        F.count_if(F.col("active")).cast("long").alias("active_students"),
+        F.sum("m").cast("double").alias("total_minutes"),
+        F.sum("q").cast("double").alias("total_questions"),
+    )
+    # A campus has a few dozen weeks at most: a window per campus is small.
+    w = Window.partitionBy("campus_id").orderBy("week_start")
+    return weekly.withColumn(
+        "active_change", (F.col("active_students") - F.lag("active_students").over(w)).cast("long")
+    )

@@ -162,3 +162,19 @@ def tier_transitions(snapshots: DataFrame, before: dt.date, after: dt.date) -> D
         "score_after",
         (order[F.col("tier_after")] > order[F.col("tier_before")]).alias("worsened"),
     )
+
+
+def student_risk_history(snapshots: DataFrame) -> DataFrame:
+    """Per student, the daily snapshots as one series ordered by day (for trend charts).
+
+    Each student has one entry per snapshot day, so the series is bounded by the number
+    of days, not by activity.
+    """
+    point = F.struct(F.col("snapshot_date"), F.col("risk_score"), F.col("risk_level"))
+    agg = snapshots.groupBy("student_id").agg(F.sort_array(F.collect_list(point)).alias("_p"))
+    return agg.select(
+        "student_id",
+        F.transform("_p", lambda x: x["snapshot_date"]).alias("snapshot_dates"),
+        F.transform("_p", lambda x: x["risk_score"]).alias("risk_scores"),
+        F.transform("_p", lambda x: x["risk_level"]).alias("risk_levels"),
+    )

@@ -373,6 +373,19 @@ def daily_risk_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_risk_snapshots(spark, tables_dir, days, output_dir(spark, "snapshots"))
 
 
+def student_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student, the scores and tiers of the last two weeks' daily snapshots as series."""
+    from tidewatch.plans import history
+
+    days = [dt.date(2026, 5, 12) + dt.timedelta(days=i) for i in range(14)]
+    return history.student_risk_history(history.snapshot_scores(_run(spark, tables_dir), days))
+
+
+def campus_weekly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return reports.campus_weekly_engagement(run.typed_metrics, run.clean.roster)
+
+
 def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidewatch.plans import history
 
