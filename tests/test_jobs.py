@@ -127,3 +127,39 @@ def test_risk_history_lists_each_snapshot_in_day_order(spark, tiny_dir):
         points.sort()
         h = hist[sid]
         assert list(zip(h.snapshot_dates, h.risk_scores, h.risk_levels)) == points
+
+
+def test_empty_roster_writes_only_the_run_log(spark):
+    import os
+    import tempfile
+
+    from tests.builders import raw_inputs
+    from tidewatch.plans.daily import run_daily
+
+    out = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
+    raw = raw_inputs(spark, [], metrics=[(1, "S1", "2026-05-01", "10", "1")])
+    result = run_daily(spark, None, out, raw=raw)
+    assert result.count() == 0 and "rank" in result.columns
+    assert sorted(os.listdir(out)) == ["run_log"]
+    log = spark.read.json(os.path.join(out, "run_log")).first()
+    assert log.students_processed == 0
+
+
+def test_failed_run_still_writes_the_run_log(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from tests.builders import raw_inputs, roster_line
+    from tidewatch.plans.daily import run_daily
+
+    def broken_enrichment(scored):
+        raise RuntimeError("made-up failure for the test")
+
+    out = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
+    raw = raw_inputs(spark, [roster_line(1, "S1")], metrics=[(1, "S1", "2026-05-01", "10", "1")])
+    with pytest.raises(RuntimeError):
+        run_daily(spark, None, out, raw=raw, enrich=broken_enrichment)
+    log = spark.read.json(os.path.join(out, "run_log")).first()
+    assert log.errors_encountered == ["RuntimeError: made-up failure for the test"]
