@@ -28,13 +28,11 @@ def inject_defects(
     """(roster, metrics) with defects: some roster lines appended again with a suffixed
     name (new row_ids after the last line), one measure blanked in some metric lines and
     junk text in others. Inputs are text tables with `row_id`."""
-    last = roster.agg(F.max("row_id").alias("_last"))  # one row
+    last = roster.agg(F.max("row_id")).scalar()
     dups = (
         roster.where(_unit(seed, "dup") < duplicate_rate)
-        .crossJoin(last)
-        .withColumn("row_id", F.col("row_id") + F.col("_last"))
+        .withColumn("row_id", F.col("row_id") + last)
         .withColumn("student_name", F.concat(F.col("student_name"), F.lit(" (again)")))
-        .drop("_last")
     )
     dirty_roster = roster.unionByName(dups.select(*roster.columns))
     u_blank = _unit(seed, "blank")

@@ -312,18 +312,18 @@ def route_fallback(checked: DataFrame, items: DataFrame, failures: DataFrame) ->
 def enrichment_usage(checked: DataFrame, routed: DataFrame) -> DataFrame:
     """One row: calls whose student list was found, their tokens, and template fallbacks."""
     found = checked.where(F.col("_found"))
+    fallbacks = routed.agg(F.count_if(F.col("generated_by") == "template").cast("long")).scalar()
     calls = found.agg(
         F.count(F.lit(1)).cast("long").alias("api_calls_made"),
         F.coalesce(F.sum(F.coalesce("input_tokens", F.lit(0))), F.lit(0)).cast("long").alias("input_tokens"),
         F.coalesce(F.sum(F.coalesce("output_tokens", F.lit(0))), F.lit(0)).cast("long").alias("output_tokens"),
     )
-    fallbacks = routed.agg(F.count_if(F.col("generated_by") == "template").cast("long").alias("fallbacks_triggered"))
-    return calls.crossJoin(fallbacks).select(  # two one-row aggregates
+    return calls.select(
         "api_calls_made",
         "input_tokens",
         "output_tokens",
         (F.col("input_tokens") + F.col("output_tokens")).alias("total_tokens"),
-        "fallbacks_triggered",
+        fallbacks.alias("fallbacks_triggered"),
     )
 
 

@@ -131,36 +131,29 @@ def run_summary(
     quality: DataFrame,
     errors: list[str] | None = None,
 ) -> DataFrame:
-    """One-row run log from one-row aggregates (no student IDs or raw values).
+    """One-row run log (no student IDs or raw values): the usage row plus scalar subqueries.
 
     `students` has one row per profiled student; `usage` is one row with api_calls_made,
     input_tokens, output_tokens, fallbacks_triggered; `quality` is the quality summary.
     """
-    spark = students.sparkSession
-    n = students.agg(F.count(F.lit(1)).cast("long").alias("students_processed"))
+    n = students.agg(F.count(F.lit(1)).cast("long")).scalar()
     order = F.create_map(*[x for i, (t, _) in enumerate(QUALITY_REMEDIES) for x in (F.lit(t), F.lit(i))])
     # Five rows at most: one per event type.
+    ordered = F.sort_array(F.collect_list(F.struct(order[F.col("type")].alias("_i"), F.col("type"), F.col("events"))))
     q = quality.agg(
-        F.sort_array(F.collect_list(F.struct(order[F.col("type")].alias("_i"), F.col("type"), F.col("events")))).alias(
-            "_q"
-        )
-    )
-    head = spark.createDataFrame(
-        [(run_timestamp, list(errors or []))], "run_timestamp timestamp, errors_encountered array<string>"
-    )
-    row = head.crossJoin(n).crossJoin(usage).crossJoin(q)  # all one-row frames
-    return row.select(
-        "run_timestamp",
-        "students_processed",
+        F.transform(ordered, lambda x: F.struct(x["type"].alias("type"), x["events"].cast("long").alias("events")))
+    ).scalar()
+    errs = F.array(*[F.lit(e) for e in (errors or [])]).cast("array<string>")
+    return usage.select(
+        F.lit(run_timestamp).cast("timestamp").alias("run_timestamp"),
+        n.alias("students_processed"),
         F.col("api_calls_made").cast("long"),
         F.struct(F.col("input_tokens").cast("long").alias("input"), F.col("output_tokens").cast("long").alias("output")).alias(
             "tokens_used"
         ),
-        "errors_encountered",
+        errs.alias("errors_encountered"),
         F.col("fallbacks_triggered").cast("long"),
-        F.transform("_q", lambda x: F.struct(x["type"].alias("type"), x["events"].alias("events"))).alias(
-            "data_quality_warnings"
-        ),
+        q.alias("data_quality_warnings"),
     )
 
 
