@@ -14,7 +14,7 @@ from importlib import resources
 
 from tidewatch.config import DEFAULT_AS_OF
 
-_BLOCKS = ("typed_inputs", "scores", "reply_checks", "templates")
+_BLOCKS = ("typed_inputs", "scores", "reply_checks", "templates", "snapshot_scores")
 
 
 def _read(name: str) -> str:
