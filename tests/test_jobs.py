@@ -163,3 +163,22 @@ def test_failed_run_still_writes_the_run_log(spark):
         run_daily(spark, None, out, raw=raw, enrich=broken_enrichment)
     log = spark.read.json(os.path.join(out, "run_log")).first()
     assert log.errors_encountered == ["RuntimeError: made-up failure for the test"]
+
+
+def test_profile_refresh_survives_a_stop_between_write_and_log(spark, tiny_dir):
+    import os
+    import tempfile
+
+    from tests.oracle import spark_rows
+    from tidewatch.plans import incremental
+
+    store = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    incremental.refresh_profile(spark, tiny_dir, store, stop_after=3)
+    # A stop after writing the next version but before logging its day leaves an
+    # unlogged version behind; here it is a deliberately wrong copy.
+    logged = spark.read.parquet(os.path.join(store, "batches")).agg(F.max("version")).first()[0]
+    current = spark.read.parquet(os.path.join(store, "profile")).where(F.col("version") == logged).drop("version")
+    incremental._write_version(current.withColumn("session_total_min", F.col("session_total_min") * 2), os.path.join(store, "profile"), logged + 1)
+    incremental.refresh_profile(spark, tiny_dir, store)
+    got = incremental.stored_profile(spark, store)
+    assert spark_rows(got) == spark_rows(jobs.student_profile(spark, tiny_dir))

@@ -192,12 +192,17 @@ def refresh_profile(
     )  # one row per load day
     profile_path = os.path.join(store, "profile")
     log_path = os.path.join(store, "batches")
+    # The batch log is the commit record: a version counts only once its day is logged, so
+    # a stop between writing a version and logging it simply redoes that day.
     try:
-        done = {r[0] for r in spark.read.parquet(log_path).select("day").collect()}
+        logged = spark.read.parquet(log_path).collect()  # one small row per applied day
     except AnalysisException:
-        done = set()
-    version, current = _latest_version(spark, profile_path)
-    if current is None:
+        logged = []
+    done = {r.day for r in logged}
+    version = max((r.version for r in logged), default=0)
+    if version:
+        current = spark.read.parquet(profile_path).where(F.col("version") == version).drop("version")
+    else:
         _, deduped, _ = cleaning.clean_roster(raw.roster)
         current = _empty_profile(cleaning.typed_roster_from(deduped))
     applied = 0
@@ -219,7 +224,10 @@ def refresh_profile(
 
 
 def stored_profile(spark: SparkSession, store: str) -> DataFrame:
-    t = _latest_version(spark, os.path.join(store, "profile"))[1]
+    """The profile as of the last logged batch (a version written but never logged, left
+    by a stop, is ignored)."""
+    logged = spark.read.parquet(os.path.join(store, "batches")).agg(F.max("version")).first()[0]
+    t = spark.read.parquet(os.path.join(store, "profile")).where(F.col("version") == logged).drop("version")
     series = {
         "daily_session_series": F.transform(LINES, lambda x: x["m"]),
         "daily_practice_series": F.transform(LINES, lambda x: x["q"]),
