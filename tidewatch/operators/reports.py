@@ -246,3 +246,17 @@ def campus_weekly_engagement(typed_metrics: DataFrame, roster: DataFrame) -> Dat
     return weekly.withColumn(
         "active_change", (F.col("active_students") - F.lag("active_students").over(w)).cast("long")
     )
+
+
+def facilitator_workload(merged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per facilitator address: at-risk students, request batches their students fall in,
+    and how many drafted messages came from the model versus templates."""
+    at_risk = merged.where(F.col("risk_level").isin("CRITICAL", "HIGH") & F.col("facilitator_email").isNotNull())
+    b = batches.select("student_id", F.col("campus_id").alias("_batch_campus"), "batch_no")
+    j = at_risk.select("student_id", "facilitator_email", "generated_by").join(b, "student_id", "left")
+    return j.groupBy("facilitator_email").agg(
+        F.count(F.lit(1)).cast("long").alias("at_risk_students"),
+        F.count_distinct(F.coalesce(F.col("_batch_campus"), F.lit("")), F.col("batch_no")).cast("long").alias("batches"),
+        F.count_if(F.col("generated_by") == "llm").cast("long").alias("generated_messages"),
+        F.count_if(F.col("generated_by") == "template").cast("long").alias("template_messages"),
+    )

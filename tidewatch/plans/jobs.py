@@ -173,6 +173,14 @@ def batch_prompts(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT
     return _run(spark, tables_dir, as_of).prompts
 
 
+def facilitator_workload(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per facilitator: at-risk students, batches to review, generated vs template messages
+    (text from the recorded replies)."""
+    run = _run(spark, tables_dir, as_of)
+    merged = enrichment.merge_messages(run.template_enriched, run.routed)
+    return reports.facilitator_workload(merged, run.batches)
+
+
 def model_call_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return reports.model_call_plan(_run(spark, tables_dir, as_of).batches)
 

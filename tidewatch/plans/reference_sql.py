@@ -28,6 +28,9 @@ def names() -> list[str]:
 
 def query(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
     text = _read(name)
+    # `{query:<name>}` is another job's whole reference query, used as a subquery.
+    for other in re.findall(r"\{query:(\w+)\}", text):
+        text = text.replace("{query:" + other + "}", query(other, as_of))
     # `{scores:<table>}` scores another profile-shaped CTE than `profile`.
     for table in re.findall(r"\{scores:(\w+)\}", text):
         text = text.replace("{scores:" + table + "}", _read("scores").replace("FROM profile)", f"FROM {table})"))
