@@ -115,14 +115,17 @@ def publish_outputs(
     usage: DataFrame | None = None,
     parallel_writes: int = 4,
     quality: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Write every deliverable of a run and report each with its rows as read back.
 
     `enriched` must carry `_ord` (the surviving roster line) for tie-breaking; `quality`
-    is the quality summary if already computed (else it is derived from the run).
+    is the quality summary if already computed (else it is derived from the run). With
+    `materialize` the enriched table is written first so every output scans it; pass False
+    when it is already a cheap projection of a written table.
     """
     spark: SparkSession = enriched.sparkSession
-    base = sinks.write_table(enriched, os.path.join(out_dir, "enriched"))
+    base = sinks.write_table(enriched, os.path.join(out_dir, "enriched")) if materialize else enriched
     usage = usage if usage is not None else run.usage_without_model(base)
 
     def at(name: str) -> str:
