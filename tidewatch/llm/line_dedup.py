@@ -44,6 +44,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
         .where(F.col("_docs") >= min_docs)
         .select("_h1", "_h2", "_keeper")
     )
+    # Stored, so that the join below is free to split a line found in very many documents.
+    common = stash(common, "common-lines")
     drops = (
         lines.join(common, ["_h1", "_h2"])
         .where(~F.col("doc_id").eqNullSafe(F.col("_keeper")))
