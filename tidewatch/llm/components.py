@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     grow with the logarithm of the graph's size, and each is written to the shared folder.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct()
+    links = stash(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct(), "links")
     before = None
     while True:
         links = stash(_stars(_stars(links, downward=False), downward=True), "components")
