@@ -80,10 +80,10 @@ class MergeRounds:
         return starts
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word (none is empty); a word's spaces are written as U+2581."""
+        """Ids of each word (none is empty); spaces included."""
         if not words:
             return []
-        flat = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        flat = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         sizes = np.array([len(w) for w in words])
         starts = self._parts(flat, sizes)
         word_of = np.repeat(np.arange(len(words)), sizes)[starts]
@@ -136,17 +136,18 @@ class MergeRounds:
 
 
 def split_words(text: str) -> list[str]:
-    """Cut before each run of spaces, as no piece holds a space after another character."""
+    """Cut before each run of spaces, as no piece holds a space after another character.
+    The model reads U+2581 as a space and adds one in front of the text."""
     if not text:
         return []
-    text = SPACE + text.replace(" ", SPACE)
-    return re.findall(f"{SPACE}+[^{SPACE}]*", text) if SPACE * 2 in text else [SPACE + w for w in text[1:].split(SPACE)]
+    text = text.replace(SPACE, " ")
+    return re.findall(" +[^ ]*", " " + text) if "  " in text or text[0] == " " else [" " + w for w in text.split(" ")]
 
 
 @lru_cache(maxsize=2)
 def load(model_path: str) -> tuple[sentencepiece.SentencePieceProcessor, WordTable]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    return model, WordTable(MergeRounds(model).encode)
+    return model, WordTable(MergeRounds(model).encode, most=400_000)
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -178,6 +179,6 @@ def decode_texts(docs: DataFrame, model_path: str, ids: str = "ids") -> DataFram
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, _ = load(model_path)
         for batch in batches:
-            yield pa.array([x if x is None else model.decode(np.frombuffer(x, "<u4").tolist()) for x in batch.to_pylist()], pa.string())
+            yield pa.array([model.decode(np.frombuffer(x.as_buffer(), "<u4").tolist()) if x.is_valid else None for x in batch], pa.string())
 
     return docs.withColumn("decoded", decode(F.col(ids)))
