@@ -24,18 +24,35 @@ from tidewatch.llm.numbering import number_in_groups
 from tidewatch.llm.word_table import WordTable
 from tidewatch.workspace import stash
 
+#: Marks that often close a word.
+MARKS = (b".", b",", b"!", b"?", b";", b":")
+
 
 @lru_cache(maxsize=2)
 def load(path: str) -> WordTable:
-    """Ids of space-free words. `path` is a vocabulary that drops white space, so that a
-    text's ids are those of its words in a row."""
+    """Ids of space-free words in UTF-8. `path` is a vocabulary that drops white space, so
+    that a text's ids are those of its words in a row."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one Spark task, one core
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(words: list[bytes]) -> list[bytes]:
+        # A mark that closes a word is always a token of its own: "end." is "end" and ".".
+        closed = [w[-1:] in MARKS and w[-2:-1].isalnum() for w in words]
+        parts = {w[:-1] if c else w for w, c in zip(words, closed)} | set(MARKS)
+        new = [p for p in parts if p not in table.known]
+        found = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
+        fresh = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, found)}
+        ids = lambda p: fresh[p] if p in fresh else table.known[p]
+        return [ids(w[:-1]) + ids(w[-1:]) if c else ids(w) for w, c in zip(words, closed)]
+
+    table = WordTable(encode)
+    return table
+
 
-    return WordTable(encode)
+def split_words(text: bytes) -> list[bytes]:
+    """Words between spaces, with A-Z in lower case as the vocabulary has them. A special
+    token counts only as it is written, so texts that may hold one stay as they are."""
+    return (text if b"<|" in text else text.lower()).split(b" ")
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -52,14 +69,14 @@ def cut_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [ids + end for ids in table.join(t.split(" ") for t in part["text"].to_pylist())]
+                texts = [ids + end for ids in table.join(map(split_words, part["text"].to_pylist()))]
                 pieces = [(d, i // (4 * length), i // 4, t[i : i + 4 * length]) for d, t in zip(part["doc_id"].to_pylist(), texts) for i in range(0, len(t), 4 * length)]
                 doc, piece, start, ids = zip(*pieces)
                 sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
                 columns = [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), sizes, pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text")).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_filling(left: np.ndarray, room: int, steps: int = 2000) -> list[int]:

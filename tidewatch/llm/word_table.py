@@ -12,10 +12,10 @@ class WordTable:
     words stay in memory (frequent words come early); others are encoded when met.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 700_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], most: int = 700_000):
         self.encode, self.most, self.known = encode, most, {}
 
-    def join(self, texts: Iterable[list[str]]) -> list[bytes]:
+    def join(self, texts: Iterable[list]) -> list[bytes]:
         """The joined ids of each text, given as a list of words."""
         texts = list(texts)
         found = [list(map(self.known.get, words)) for words in texts]
