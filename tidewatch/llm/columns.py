@@ -34,3 +34,10 @@ def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "l
     for k in keys:
         on = on & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
     return left.join(r, on, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """`docs`, with the session set to hand rows to Python at most 8 MB at a time: a worker
+    then needs little memory, however long the texts."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+    return docs

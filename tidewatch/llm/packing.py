@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewatch.llm.columns import text_of, without
+from tidewatch.llm.columns import small_batches, text_of, without
 from tidewatch.llm.numbering import number_in_groups
 from tidewatch.llm.word_table import WordTable
 from tidewatch.workspace import stash
@@ -45,7 +45,7 @@ def load(path: str) -> WordTable:
         ids = lambda p: fresh[p] if p in fresh else table.known[p]
         return [ids(w[:-1]) + ids(w[-1:]) if c else ids(w) for w, c in zip(words, closed)]
 
-    table = WordTable(encode)
+    table = WordTable(encode, most=500_000)
     return table
 
 
@@ -75,8 +75,10 @@ def cut_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int
                 sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
                 columns = [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), sizes, pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+            pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text")).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = small_batches(docs).select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_filling(left: np.ndarray, room: int, steps: int = 2000) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.boosted_trees import Trees, fit
-from tidewatch.llm.columns import text_of, without
+from tidewatch.llm.columns import small_batches, text_of, without
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -86,7 +86,7 @@ def add_counts(docs: DataFrame) -> DataFrame:
             rows = np.array([count(t.as_py()) for t in batch], np.int64).reshape(-1, len(COUNTS))
             yield pa.StructArray.from_arrays([pa.array(c) for c in rows.T], COUNTS)
 
-    return docs.withColumn("counts", measure(text_of().cast("binary")))
+    return small_batches(docs).withColumn("counts", measure(text_of().cast("binary")))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> Trees | None:

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.columns import text_of
+from tidewatch.llm.columns import small_batches, text_of
 from tidewatch.llm.word_table import WordTable
 
 SPACE = "▁"
@@ -147,7 +147,7 @@ def split_words(text: str) -> list[str]:
 @lru_cache(maxsize=2)
 def load(model_path: str) -> tuple[sentencepiece.SentencePieceProcessor, WordTable]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    return model, WordTable(MergeRounds(model).encode, most=400_000)
+    return model, WordTable(MergeRounds(model).encode)
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -168,8 +168,9 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
             parts = (batch.slice(i, 256).to_pylist() for i in range(0, len(batch), 256))
             ids = [begin + x + end for texts in parts for x in table.join(map(split_words, texts))]
             yield pa.array(ids, pa.binary())
+            pa.default_memory_pool().release_unused()
 
-    return docs.withColumn("ids", encode(text_of(text)))
+    return small_batches(docs).withColumn("ids", encode(text_of(text)))
 
 
 def decode_texts(docs: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -181,4 +182,4 @@ def decode_texts(docs: DataFrame, model_path: str, ids: str = "ids") -> DataFram
         for batch in batches:
             yield pa.array([model.decode(np.frombuffer(x.as_buffer(), "<u4").tolist()) if x.is_valid else None for x in batch], pa.string())
 
-    return docs.withColumn("decoded", decode(F.col(ids)))
+    return small_batches(docs).withColumn("decoded", decode(F.col(ids)))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.columns import attach, text_of, without
+from tidewatch.llm.columns import attach, small_batches, text_of, without
 from tidewatch.llm.components import components
 from tidewatch.workspace import stash
 
@@ -60,7 +60,7 @@ def add_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         for batch in batches:
             yield pa.array([fingerprint(t.as_py(), shingle) for t in batch], pa.int64())
 
-    return docs.withColumn("fingerprint", make(text_of().cast("binary")))
+    return small_batches(docs).withColumn("fingerprint", make(text_of().cast("binary")))
 
 
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -8,19 +8,20 @@ from collections.abc import Callable, Iterable
 class WordTable:
     """Ids per word as little-endian unsigned 32-bit integers.
 
-    `encode` turns a list of words into a list of such bytes. The first `most` distinct
-    words stay in memory (frequent words come early); others are encoded when met.
+    `encode` turns a list of distinct words into a list of such bytes. Words stay in memory
+    until there are `most` (frequent words come early); later ones are encoded when met.
     """
 
-    def __init__(self, encode: Callable[[list], list[bytes]], most: int = 700_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], most: int = 400_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def join(self, texts: Iterable[list]) -> list[bytes]:
         """The joined ids of each text, given as a list of words."""
         texts = list(texts)
-        found = [list(map(self.known.get, words)) for words in texts]
-        new = list({w for words, ids in zip(texts, found) for w, x in zip(words, ids) if x is None})
-        fresh = dict(zip(new, self.encode(new), strict=True)) if new else {}
-        if len(self.known) + len(fresh) <= self.most:
-            self.known.update(fresh)
-        return [b"".join([x if x is not None else fresh[w] for w, x in zip(words, ids)]) for words, ids in zip(texts, found)]
+        new = list(set().union(*texts).difference(self.known))
+        self.known.update(zip(new, self.encode(new), strict=True))
+        joined = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        if len(self.known) > self.most:
+            for word in new:
+                del self.known[word]
+        return joined
