@@ -3,7 +3,7 @@
     spark.dataSource.register(WarcSource)
     spark.read.format("warc").load(folder)
 
-Each archive file is one partition. A record's headers are read first; where a pushed-down
+Payloads are kept as compressed HTTP bodies. Each archive file is one partition. A record's headers are read first; where a pushed-down
 filter on the record type or another header rejects it, its payload is skipped unread.
 With `.option("payload", "false")` payloads are never read and come as null.
 """
@@ -48,6 +48,8 @@ HEADERS = {
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload binary"
 VERSION = b"WARC/1.1\r\n"
+HTTP_TYPE = b"Content-Type: application/http; msgtype=response\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n"
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -55,6 +57,11 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
+def http_body(message: bytes) -> bytes:
+    head, _, body = message.partition(b"\r\n\r\n")
+    return gzip.decompress(body) if b"content-encoding: gzip" in head.lower() else body
+
+
 def read_records(stream: IO[bytes], wanted, with_payload: bool) -> Iterator[tuple]:
     """Records as tuples in the order of SCHEMA; `wanted` judges a record by its headers."""
     names = {h.lower(): c for c, h in HEADERS.items()}
@@ -63,15 +70,18 @@ def read_records(stream: IO[bytes], wanted, with_payload: bool) -> Iterator[tupl
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not the start of a WARC record: {line[:40]!r}")
-        found, size = {}, 0
+        found, size, http = {}, 0, False
         while (line := stream.readline()) not in (b"\r\n", b""):
             name, _, value = line.decode("utf-8").partition(":")
             if name.lower() == "content-length":
                 size = int(value)
+            elif name.lower() == "content-type":
+                http = value.strip().startswith("application/http")
             elif name.lower() in names:
                 found[names[name.lower()]] = value.strip()
         if wanted(found) and with_payload:
-            yield (*map(found.get, HEADERS), stream.read(size))
+            block = stream.read(size)
+            yield (*map(found.get, HEADERS), http_body(block) if http else block)
         else:
             stream.seek(size, 1)
             if wanted(found):
@@ -142,10 +152,11 @@ class WarcWriter(DataSourceArrowWriter):
                         out.close()
                     files.append(f"{folder}/{uuid.uuid4().hex}.part")
                     out, size = system.open_output_stream(files[-1]), 0
-                payload = row.pop("payload") or b""
+                payload = row.pop("payload")
+                block = b"" if payload is None else HTTP_HEAD + gzip.compress(payload, 1)
                 row["date"] = row.get("date") or now
                 head = "".join(f"{HEADERS[c]}: {v}\r\n" for c, v in row.items() if v is not None)
-                record = VERSION + head.encode() + b"Content-Length: %d\r\n\r\n" % len(payload) + payload + b"\r\n\r\n"
+                record = VERSION + head.encode() + HTTP_TYPE + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
                 size += out.write(record)
         if out:
             out.close()
