@@ -16,7 +16,9 @@ def number_in_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str
 
     A group of more than `rows_per_task` rows is dealt over several tasks by a hash of
     `order`; counts per part give each part its first number. Rows are in `order` within
-    a part. `rows` is read three times, so pass a stored table.
+    a part. `rows` is read three times, so pass a stored table. The counts are broadcast:
+    one row per group and per `rows_per_task` rows, so there must be thousands of groups
+    at most.
     """
     largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     parts = math.ceil(largest / rows_per_task)
@@ -30,7 +32,7 @@ def number_in_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str
     )
     within = Window.partitionBy(*groups, "_part").orderBy(*order)
     return (
-        attach(dealt, starts, [*groups, "_part"], "inner")
+        attach(dealt, F.broadcast(starts), [*groups, "_part"], "inner")
         .withColumn(out, F.col("_start") + F.row_number().over(within) - 1)
         .drop("_part", "_start")
     )

@@ -234,9 +234,12 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Da
 
     Of several rows with that `doc_id`, one stays. Columns are those of `docs`.
     """
-    columns = docs.columns
-    marked = stash(add_fingerprints(docs, shingle).withColumn("_row", F.monotonically_increasing_id()), "marked")
-    groups = near_groups(marked.select("doc_id", "_row", "fingerprint"), max_bits)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(first.alias("_first"))
-    return marked.join(kept.select("_first._row"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in columns])
+    same = F.xxhash64(text_of()).alias("_same")
+    prints = add_fingerprints(docs.select("doc_id", "text", same), shingle).select("doc_id", "_same", "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_same")).alias("_first")
+    groups = near_groups(prints, max_bits)
+    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(first)
+    marked = docs.select(F.struct("*").alias("_doc"), "doc_id", same)
+    # Both steps deal rows by document, so each text moves once.
+    found = attach(marked, kept.select("_first.doc_id", "_first._same"), ["doc_id", "_same"], "left_semi")
+    return found.dropDuplicates(["doc_id", "_same"]).select("_doc.*")
