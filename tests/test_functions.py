@@ -43,3 +43,10 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.date(2026, 5, 3)
+
+
+def test_trailing_line_breaks_and_wide_spaces(spark):
+    from tidewatch.functions import is_blank_id, numeric_status, path_key
+
+    row = spark.createDataFrame([("45\n", "\u00a0\u2003", "½٣")], "n string, i string, k string")
+    assert row.select(numeric_status("n"), is_blank_id("i"), path_key("k")).first() == ("type_mismatch", True, "_٣")

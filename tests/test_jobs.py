@@ -140,8 +140,8 @@ def test_empty_roster_writes_only_the_run_log(spark):
     raw = raw_inputs(spark, [], metrics=[(1, "S1", "2026-05-01", "10", "1")])
     result = run_daily(spark, None, out, raw=raw)
     assert result.count() == 0 and "rank" in result.columns
-    assert sorted(os.listdir(out)) == ["run_log"]
-    log = spark.read.json(os.path.join(out, "run_log")).first()
+    assert os.listdir(out) == ["published"] and os.listdir(os.path.join(out, "published")) == ["run_log"]
+    log = spark.read.json(os.path.join(out, "published", "run_log")).first()
     assert log.students_processed == 0
 
 
@@ -161,8 +161,8 @@ def test_failed_run_still_writes_the_run_log(spark):
     raw = raw_inputs(spark, [roster_line(1, "S1")], metrics=[(1, "S1", "2026-05-01", "10", "1")])
     with pytest.raises(RuntimeError):
         run_daily(spark, None, out, raw=raw, enrich=broken_enrichment)
-    log = spark.read.json(os.path.join(out, "run_log")).first()
-    assert log.errors_encountered == ["RuntimeError: made-up failure for the test"]
+    log = spark.read.json(os.path.join(out, "published", "run_log")).first()
+    assert log.errors_encountered == ["RuntimeError"]  # no message: it may quote student data
 
 
 def test_profile_refresh_survives_a_stop_between_write_and_log(spark, tiny_dir):
@@ -177,8 +177,53 @@ def test_profile_refresh_survives_a_stop_between_write_and_log(spark, tiny_dir):
     # A stop after writing the next version but before logging its day leaves an
     # unlogged version behind; here it is a deliberately wrong copy.
     logged = spark.read.parquet(os.path.join(store, "batches")).agg(F.max("version")).first()[0]
-    current = spark.read.parquet(os.path.join(store, "profile")).where(F.col("version") == logged).drop("version")
-    incremental._write_version(current.withColumn("session_total_min", F.col("session_total_min") * 2), os.path.join(store, "profile"), logged + 1)
+    current = spark.read.parquet(os.path.join(store, "facts")).where(F.col("version") == logged).drop("version")
+    incremental._write_version(current.withColumn("session_total_min", F.col("session_total_min") * 2), os.path.join(store, "facts"), logged + 1)
     incremental.refresh_profile(spark, tiny_dir, store)
     got = incremental.stored_profile(spark, store)
     assert spark_rows(got) == spark_rows(jobs.student_profile(spark, tiny_dir))
+
+
+def test_profile_refresh_takes_late_lines_and_new_students(spark, tmp_path):
+    from tests.builders import raw_inputs, roster_line
+    from tests.oracle import spark_rows
+    from tidewatch.plans import incremental
+
+    def save(roster, metrics):
+        raw = raw_inputs(spark, roster, metrics)
+        for name, table in (("roster_rows", raw.roster), ("metric_rows", raw.metrics), ("note_rows", raw.notes)):
+            table.write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+
+    day, store = "2026-05-01", str(tmp_path / "store")
+    save([roster_line(1, "S1")], [(1, "S1", day, "10", "1"), (2, "S2", day, "7", "1")])
+    incremental.refresh_profile(spark, str(tmp_path), store)
+    # More lines of the same load day, and a student who was not on the roster before.
+    save([roster_line(1, "S1"), roster_line(2, "S2")], [(1, "S1", day, "10", "1"), (2, "S2", day, "7", "1"), (3, "S1", day, "10", "2")])
+    incremental.refresh_profile(spark, str(tmp_path), store)
+    got = incremental.stored_profile(spark, store)
+    assert {r.student_id: r.session_total_min for r in got.collect()} == {"S1": 20.0, "S2": 7.0}
+    assert spark_rows(got) == spark_rows(jobs.student_profile(spark, str(tmp_path)))
+
+
+def test_weekly_change_compares_neighbouring_weeks_only(spark):
+    from tidewatch.operators import reports
+
+    # Invented activity: weeks of 4 and 11 May, then none until 25 May.
+    lines = [("S1", "2026-05-04"), ("S2", "2026-05-05"), ("S1", "2026-05-11"), ("S1", "2026-05-25")]
+    metrics = spark.createDataFrame(lines, "student_id string, d string").selectExpr(
+        "student_id", "cast(d as date) as metric_date", "10D as session_attended_min", "1D as practice_questions"
+    )
+    roster = spark.createDataFrame([("S1", "C1"), ("S2", "C1")], "student_id string, campus_id string")
+    got = reports.campus_weekly_engagement(metrics, roster).orderBy("week_start").collect()
+    assert [(r.active_students, r.active_change) for r in got] == [(2, None), (1, -1), (1, None)]
+
+
+def test_csv_files_with_different_headers(spark, tmp_path):
+    from tidewatch.sources.csv import csv_scan
+
+    (tmp_path / "a 1.csv").write_text("student_id,metric_date\nS1,2026-05-01\n")
+    (tmp_path / "b.csv").write_text("metric_date,extra,student_id\n2026-05-02,x,S2\n")
+    (tmp_path / "c.csv").write_text("")
+    (tmp_path / "d.csv").write_text("student_id\n")
+    got = csv_scan(spark, str(tmp_path), ("student_id", "metric_date")).orderBy("_ord").collect()
+    assert got == [(0, "S1", "2026-05-01"), (1, "S2", "2026-05-02")]

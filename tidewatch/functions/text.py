@@ -21,12 +21,12 @@ def null_token(c: Column | str) -> Column:
 def is_blank_id(c: Column | str) -> Column:
     """True when an ID cell is missing: null, or nothing but white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | c.rlike(r"(?U)^\s*$")
 
 
 def path_key(c: Column | str) -> Column:
     """Path-safe text: anything but a Unicode letter, digit, '_' or '-' becomes '_'."""
-    return F.regexp_replace(_col(c), r"[^\p{L}\p{N}_\-]", "_")
+    return F.regexp_replace(_col(c), r"[^\p{L}\p{Nd}_\-]", "_")
 
 
 def strip_upper(c: Column | str) -> Column:

@@ -223,7 +223,7 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFram
 
 def campus_weekly_engagement(typed_metrics: DataFrame, roster: DataFrame) -> DataFrame:
     """Per campus and ISO week (Monday start): active students, minutes and questions, and
-    the change in active students from the campus's previous week with activity."""
+    the change in active students from the week before (null when the campus had none then)."""
     dated = typed_metrics.where(F.col("metric_date").isNotNull()).select(
         "student_id",
         F.date_trunc("week", F.col("metric_date")).cast("date").alias("week_start"),
@@ -243,9 +243,9 @@ def campus_weekly_engagement(typed_metrics: DataFrame, roster: DataFrame) -> Dat
     )
     # A campus has a few dozen weeks at most: a window per campus is small.
     w = Window.partitionBy("campus_id").orderBy("week_start")
-    return weekly.withColumn(
-        "active_change", (F.col("active_students") - F.lag("active_students").over(w)).cast("long")
-    )
+    follows = F.datediff("week_start", F.lag("week_start").over(w)) == 7
+    change = F.col("active_students") - F.lag("active_students").over(w)
+    return weekly.withColumn("active_change", F.when(follows, change).cast("long"))
 
 
 def facilitator_workload(merged: DataFrame, batches: DataFrame) -> DataFrame:

@@ -128,110 +128,89 @@ def _delta_profile(metrics: DataFrame, notes: DataFrame) -> DataFrame:
     return acts.join(latest, "student_id", "full_outer")
 
 
-def apply_delta(profile: DataFrame, delta: DataFrame) -> DataFrame:
-    """Fold one load batch into the stored profile (roster students only).
+def apply_delta(facts: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Fold one load batch into the stored facts, one row per student ID met so far.
 
     Lines are merged by line number, whatever order the batches arrive in.
     """
-    d = delta.select(
-        "student_id",
-        *[F.col(c).alias(f"_d_{c}") for c in activity.TOTAL_COLUMNS],
-        F.col(LINES).alias("_d_lines"),
-        F.col("_n").alias("_d_n"),
-        F.col(NOTE_KEY).alias("_d_key"),
-    )
-    j = profile.join(d, "student_id", "left")
-    newer = F.col("_d_key").isNotNull() & (F.col(NOTE_KEY).isNull() | (F.col("_d_key") > F.col(NOTE_KEY)))
-    lines = (
-        F.when(F.col("_d_lines").isNull(), F.col(LINES))
-        .when(F.col(LINES).isNull(), F.array_sort(F.col("_d_lines")))
-        .otherwise(F.array_sort(F.concat(F.col(LINES), F.col("_d_lines"))))
-    )
-    return j.select(
-        *ROSTER_COLUMNS,
-        (F.col("session_total_min") + F.coalesce("_d_session_total_min", F.lit(0.0))).alias("session_total_min"),
-        (F.col("practice_total_q") + F.coalesce("_d_practice_total_q", F.lit(0.0))).alias("practice_total_q"),
-        (F.col("attendance_days") + F.coalesce("_d_attendance_days", F.lit(0))).cast("long").alias("attendance_days"),
-        lines.alias(LINES),
-        F.when(newer, F.col("_d_n.note_date")).otherwise(F.col("latest_note_date")).alias("latest_note_date"),
-        F.when(newer, F.col("_d_n.note_text")).otherwise(F.col("latest_note_text")).alias("latest_note_text"),
-        "_ord",
-        F.when(newer, F.col("_d_key")).otherwise(F.col(NOTE_KEY)).alias(NOTE_KEY),
-    )
-
-
-def _empty_profile(roster: DataFrame) -> DataFrame:
-    return roster.select(
-        *ROSTER_COLUMNS,
-        F.lit(0.0).alias("session_total_min"),
-        F.lit(0.0).alias("practice_total_q"),
-        F.lit(0).cast("long").alias("attendance_days"),
-        F.lit(None).cast("array<struct<_ord:bigint,m:double,q:double,d:date>>").alias(LINES),
-        F.lit(None).cast("date").alias("latest_note_date"),
-        F.lit(None).cast("string").alias("latest_note_text"),
-        "_ord",
-        F.lit(None).cast("struct<dated:boolean,d:date,o:bigint>").alias(NOTE_KEY),
-    )
+    if facts is None:
+        facts = delta.limit(0)
+    d = delta.select("student_id", *[F.col(c).alias(f"_d_{c}") for c in delta.columns if c != "student_id"])
+    newer = F.col(f"_d_{NOTE_KEY}").isNotNull() & (F.col(NOTE_KEY).isNull() | (F.col(f"_d_{NOTE_KEY}") > F.col(NOTE_KEY)))
+    added = [
+        F.when(F.col(c).isNull(), F.col(f"_d_{c}")).otherwise(F.col(c) + F.coalesce(f"_d_{c}", F.lit(0))).alias(c)
+        for c in activity.TOTAL_COLUMNS
+    ]
+    none = F.array().cast(delta.schema[LINES].dataType)
+    lines = F.array_sort(F.concat(F.coalesce(LINES, none), F.coalesce(f"_d_{LINES}", none)))
+    notes = [F.when(newer, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) for c in ("_n", NOTE_KEY)]
+    return facts.join(d, "student_id", "full_outer").select("student_id", *added, lines.alias(LINES), *notes)
 
 
 def refresh_profile(
     spark: SparkSession, tables_dir: str, store: str, stop_after: int | None = None
-) -> DataFrame:
-    """Apply every not-yet-applied load day (UTC) of metric and note lines, in order.
-
-    The batch log (`<store>/batches`) gets one row per applied day after its profile
-    version is written; a restart resumes after the last logged day. `stop_after`
-    stops after that many batches (a planned interruption).
+) -> None:
+    """Bring the stored profile up to date with the raw tables.
+
+    Lines not yet applied are those beyond the last applied `row_id` of their input, so
+    lines that arrive later on an applied day still count. They are applied by load day
+    (UTC), in order, and the batch log (`<store>/batches`) gets a row after each: a
+    version counts only once it is logged, so a stop in between simply redoes that day.
+    The roster is stored as it stands now, new and changed students included; activity of
+    students who are not on it yet is kept for when they are. `stop_after` stops after that
+    many batches (a planned interruption).
     """
     raw = read_raw_inputs(spark, tables_dir)
+    _, deduped, _ = cleaning.clean_roster(raw.roster)
+    roster_path = os.path.join(store, "roster")
+    _write_version(cleaning.typed_roster_from(deduped), roster_path, _latest_version(spark, roster_path)[0] + 1)
+
+    log_path, facts_path = os.path.join(store, "batches"), os.path.join(store, "facts")
+    version, metric_row, note_row = _last_batch(spark, log_path)
     metrics, notes = _typed_fact_lines(raw)
-    metrics = metrics.withColumn("_day", utc_date("loaded_at"))
-    notes = notes.withColumn("_day", utc_date("loaded_at"))
-    days = sorted(
-        r[0] for r in metrics.select("_day").union(notes.select("_day")).distinct().collect()
-    )  # one row per load day
-    profile_path = os.path.join(store, "profile")
-    log_path = os.path.join(store, "batches")
-    # The batch log is the commit record: a version counts only once its day is logged, so
-    # a stop between writing a version and logging it simply redoes that day.
-    try:
-        logged = spark.read.parquet(log_path).collect()  # one small row per applied day
-    except AnalysisException:
-        logged = []
-    done = {r.day for r in logged}
-    version = max((r.version for r in logged), default=0)
-    if version:
-        current = spark.read.parquet(profile_path).where(F.col("version") == version).drop("version")
-    else:
-        _, deduped, _ = cleaning.clean_roster(raw.roster)
-        current = _empty_profile(cleaning.typed_roster_from(deduped))
-    applied = 0
-    for day in days:
-        if day in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
+    metrics = metrics.where(F.col("_ord") > metric_row)
+    notes = notes.where(F.col("_ord") > note_row)
+    day = utc_date("loaded_at").alias("day")
+    rows = lambda lines, name: lines.groupBy(day).agg(F.max("_ord").alias(name))
+    days = rows(metrics, "m").join(rows(notes, "n"), "day", "full_outer").orderBy("day").collect()  # one row per load day
+    for new in days[:stop_after]:
         # A load-time range (not the derived day) so the filter reaches the Parquet scan.
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        start = dt.datetime(new.day.year, new.day.month, new.day.day, tzinfo=dt.timezone.utc)
         in_day = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1)))
-        delta = _delta_profile(metrics.where(in_day).drop("_day"), notes.where(in_day).drop("_day"))
+        current = _facts(spark, facts_path, version)
         version += 1
-        _write_version(apply_delta(current, delta), profile_path, version)
-        spark.createDataFrame([(day, version)], "day date, version int").write.mode("append").parquet(log_path)
-        current = spark.read.parquet(profile_path).where(F.col("version") == version).drop("version")
-        applied += 1
-    return current
+        _write_version(apply_delta(current, _delta_profile(metrics.where(in_day), notes.where(in_day))), facts_path, version)
+        metric_row, note_row = max(metric_row, new.m or -1), max(note_row, new.n or -1)
+        batch = spark.createDataFrame([(version, metric_row, note_row)], "version int, metric_row long, note_row long")
+        batch.write.mode("append").parquet(log_path)
 
 
-def stored_profile(spark: SparkSession, store: str) -> DataFrame:
-    """The profile as of the last logged batch (a version written but never logged, left
-    by a stop, is ignored)."""
-    logged = spark.read.parquet(os.path.join(store, "batches")).agg(F.max("version")).first()[0]
-    t = spark.read.parquet(os.path.join(store, "profile")).where(F.col("version") == logged).drop("version")
-    series = {
-        "daily_session_series": F.transform(LINES, lambda x: x["m"]),
-        "daily_practice_series": F.transform(LINES, lambda x: x["q"]),
-        "daily_dates": F.transform(LINES, lambda x: x["d"]),
-    }
-    return t.withColumns(series).select(*activity.PROFILE_COLUMNS)
+def _last_batch(spark: SparkSession, log_path: str) -> tuple[int, int, int]:
+    """Version of the last logged batch, and the last metric and note line it includes."""
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        return 0, -1, -1
+    return tuple(log.agg(F.max("version"), F.max("metric_row"), F.max("note_row")).first())
+
 
+def _facts(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    return spark.read.parquet(path).where(F.col("version") == version).drop("version") if version else None
+
+
+def stored_profile(spark: SparkSession, store: str) -> DataFrame:
+    """The stored roster's profile as of the last logged batch (a version written but never
+    logged, left by a stop, is ignored)."""
+    roster = _latest_version(spark, os.path.join(store, "roster"))[1]
+    facts = _facts(spark, os.path.join(store, "facts"), _last_batch(spark, os.path.join(store, "batches"))[0])
+    series = lambda field: F.when(F.size(LINES) > 0, F.transform(LINES, lambda x: x[field]))
+    reduced = facts.select(
+        "student_id",
+        *activity.TOTAL_COLUMNS,
+        series("m").alias("daily_session_series"),
+        series("q").alias("daily_practice_series"),
+        series("d").alias("daily_dates"),
+        F.col("_n.note_date").alias("latest_note_date"),
+        F.col("_n.note_text").alias("latest_note_text"),
+    )
+    return activity.join_activity(roster, reduced).select(*activity.PROFILE_COLUMNS)

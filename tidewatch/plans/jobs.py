@@ -29,6 +29,14 @@ def _persist(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_table(df, output_dir(spark, "tables", name))
 
 
+def _persist_events(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """Replace the events of the given sources in the shared quality event table."""
+    path = output_dir(spark, "tables", "quality_events")
+    events = events.select(*cleaning.EVENT_COLUMNS)
+    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(path)
+    return spark.read.schema(events.schema).parquet(path).select(*cleaning.EVENT_COLUMNS)
+
+
 # ------------------------------------------------------------------------ cleaning
 
 
@@ -62,26 +70,26 @@ def typed_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     lines, deduped, placeholders = run.roster_only
     events = cleaning.missing_id_events(placeholders, lines).unionByName(cleaning.duplicate_events(deduped))
-    _persist(spark, events.select(*cleaning.EVENT_COLUMNS), "roster_quality_events")
+    _persist_events(spark, events)
     return _persist(spark, run.typed_roster, "typed_roster")
 
 
 def typed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     ev = run.quality_events.where(F.col("source") == "metrics")
-    _persist(spark, ev, "metric_quality_events")
+    _persist_events(spark, ev)
     return _persist(spark, run.typed_metrics.select(*cleaning.TYPED_METRIC_COLUMNS), "typed_metrics")
 
 
 def typed_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     ev = run.quality_events.where(F.col("source") == "notes")
-    _persist(spark, ev, "note_quality_events")
+    _persist_events(spark, ev)
     return _persist(spark, run.typed_notes.select(*cleaning.TYPED_NOTE_COLUMNS), "typed_notes")
 
 
 def quality_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _persist(spark, _run(spark, tables_dir).quality_events, "quality_events")
+    return _persist_events(spark, _run(spark, tables_dir).quality_events)
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +126,7 @@ def join_latest_note(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile table (written), with the quality event table written alongside."""
     run = _run(spark, tables_dir)
-    _persist(spark, run.quality_events, "quality_events")
+    _persist_events(spark, run.quality_events)
     return _persist(spark, run.profile, "profile").select(*activity.PROFILE_COLUMNS)
 
 

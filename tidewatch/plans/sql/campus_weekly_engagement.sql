@@ -8,5 +8,5 @@ weekly AS (
   FROM typed_metrics m JOIN typed_roster r ON r.student_id = m.student_id
   WHERE m.metric_date IS NOT NULL AND r.campus_id IS NOT NULL
   GROUP BY 1, 2)
-SELECT *, (active_students - lag(active_students) OVER (PARTITION BY campus_id ORDER BY week_start))::BIGINT AS active_change
-FROM weekly
+SELECT w.*, (w.active_students - p.active_students)::BIGINT AS active_change
+FROM weekly w LEFT JOIN weekly p ON p.campus_id = w.campus_id AND p.week_start = w.week_start - 7

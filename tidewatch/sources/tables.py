@@ -20,19 +20,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A table stored as one small file (one row group) is scanned by a single task, which
-    then also runs all per-line cleaning. Large inputs already come in many splits and are
-    returned unchanged, so this never adds a shuffle to a big scan.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, "row_id")  # unique key: even spread, no sort needed
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -58,14 +45,11 @@ class RawInputs:
 
 
 def read_raw_inputs(spark: SparkSession, tables_dir: str) -> RawInputs:
-    roster = spread_small_input(read_table(spark, tables_dir, "roster_rows").select("row_id", *ROSTER_COLUMNS))
-    metrics = spread_small_input(
-        read_table(spark, tables_dir, "metric_rows").select("row_id", "source_file", *METRIC_COLUMNS, "loaded_at")
-    )
-    notes = spread_small_input(
-        read_table(spark, tables_dir, "note_rows").select("row_id", "source_file", *NOTE_COLUMNS, "loaded_at")
+    return RawInputs(
+        read_table(spark, tables_dir, "roster_rows").select("row_id", *ROSTER_COLUMNS),
+        read_table(spark, tables_dir, "metric_rows").select("row_id", "source_file", *METRIC_COLUMNS, "loaded_at"),
+        read_table(spark, tables_dir, "note_rows").select("row_id", "source_file", *NOTE_COLUMNS, "loaded_at"),
     )
-    return RawInputs(roster, metrics, notes)
 
 
 def read_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidewatch.streaming.sink import latest_table, upsert_by_key
 TOTALS = ("session_total_min", "practice_total_q", "attendance_days")
 
 
-def totals_query(spark: SparkSession, landing: str, schema, table: str, checkpoint: str, files_per_batch: int = 1):
+def totals_query(spark: SparkSession, landing: str, schema, table: str, checkpoint: str, files_per_batch: int = 1000):
     """Start (availableNow) the streaming aggregation from `landing` into `table`."""
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     sid = null_token("student_id")
@@ -27,8 +27,9 @@ def totals_query(spark: SparkSession, landing: str, schema, table: str, checkpoi
         F.when(is_blank_id(sid), F.lit(None)).otherwise(sid).alias("student_id"),
         F.when(is_blank_id(sid), F.col("row_id")).alias("missing_row"),
         *[F.coalesce(lenient_double(null_token(c)), F.lit(0.0)).alias(c) for c in ("session_attended_min", "practice_questions")],
-    ).withColumn("key", F.coalesce(F.col("student_id"), F.concat(F.lit("#"), F.col("missing_row").cast("string"))))
+    ).withColumn("key", F.to_json(F.struct("student_id", "missing_row")))
     agg = keyed.groupBy("key").agg(
+        F.max("student_id").alias("student_id"),
         F.max("missing_row").alias("missing_row"),
         F.sum("session_attended_min").alias("session_total_min"),
         F.sum("practice_questions").alias("practice_total_q"),
@@ -49,5 +50,5 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
     missing = t.where(F.col("missing_row").isNotNull()).withColumn("_k", F.lit(0))
     numbered = number_rows(missing, keys=[("_k", False)], tiebreak="missing_row", out="_n")
     placeholders = numbered.select(F.format_string("UNKNOWN_%03d", F.col("_n")).alias("student_id"), *TOTALS)
-    known = t.where(F.col("missing_row").isNull()).select(F.col("key").alias("student_id"), *TOTALS)
+    known = t.where(F.col("missing_row").isNull()).select("student_id", *TOTALS)
     return known.unionByName(placeholders)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stage_arrivals(lines: DataFrame, landing: str, before: dt.datetime | None = None, after: dt.datetime | None = None,
-                   files: int = 4) -> None:
-    """Append the lines loaded in [after, before) to `landing` as Parquet files in
-    loaded_at order (range partitioned, so each file covers a time slice)."""
+def stage_arrivals(lines: DataFrame, landing: str, before: dt.datetime | None = None, after: dt.datetime | None = None) -> None:
+    """Append the lines loaded in [after, before) to `landing` as Parquet files, as many as
+    the lines are stored in."""
     part = lines
     if after is not None:
         part = part.where(F.col("loaded_at") >= F.lit(after))
     if before is not None:
         part = part.where(F.col("loaded_at") < F.lit(before))
-    part.repartitionByRange(files, "loaded_at").sortWithinPartitions("loaded_at", "row_id").write.mode("append").parquet(landing)
+    part.write.mode("append").parquet(landing)

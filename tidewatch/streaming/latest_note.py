@@ -14,7 +14,7 @@ from tidewatch.functions import is_blank_id, lenient_date, null_token
 from tidewatch.streaming.sink import latest_table, upsert_by_key
 
 
-def latest_note_query(spark: SparkSession, landing: str, schema, table: str, checkpoint: str, files_per_batch: int = 1):
+def latest_note_query(spark: SparkSession, landing: str, schema, table: str, checkpoint: str, files_per_batch: int = 1000):
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     sid = null_token("student_id")
     typed = lines.where(~is_blank_id(sid)).select(
