@@ -136,12 +136,14 @@ def place_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces of 1 to `length` ids.
 
     Every piece gets a place; pieces of a sequence follow each other without gaps from 0.
+    A piece of full length is a sequence as it stands and stays where it is stored.
     Needs `doc_id`, `piece`, `start` and `length`; other columns pass through. `pieces` is
     written once to the shared folder. Columns named like the new ones are replaced.
     """
     pieces = stash(without(pieces, "sequence_id", "offset"), "pieces")
     counts = np.zeros(length + 1, np.int64)
-    for r in pieces.groupBy("length").count().collect():  # at most `length` rows
+    full = F.col("length") == length
+    for r in pieces.where(~full).groupBy("length").count().collect():  # under `length` rows
         counts[r.length] = r["count"]
     places = plan_sequences(counts)
     keys = places[:, 0] << 48 | places[:, 1]
@@ -153,5 +155,8 @@ def place_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
         sequence = places[at, 2] + number - places[at, 1]
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(places[at, 3])], ["sequence_id", "offset"])
 
-    numbered = number_in_groups(pieces, ["length"], ["doc_id", "piece"], "_number")
-    return numbered.withColumn("_place", place("length", "_number")).select(*pieces.columns, "_place.*")
+    numbered = number_in_groups(pieces.where(~full), ["length"], ["doc_id", "piece"], "_number")
+    packed = numbered.withColumn("_place", place("length", "_number")).select(*pieces.columns, "_place.*")
+    # No sequence planned above has a number of the number of pieces or more.
+    alone = F.lit(int(counts.sum())) + F.monotonically_increasing_id()
+    return packed.unionByName(pieces.where(full).withColumns({"sequence_id": alone, "offset": F.lit(0).cast("long")}))
