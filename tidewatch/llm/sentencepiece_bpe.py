@@ -164,8 +164,8 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
         model, table = load(model_path)
         begin, end = (np.array([i], "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
         for batch in batches:
-            # A few hundred texts at a time keep the word lists small.
-            parts = (batch.slice(i, 256).to_pylist() for i in range(0, len(batch), 256))
+            # A few texts at a time keep the word lists small.
+            parts = (batch.slice(i, 100).to_pylist() for i in range(0, len(batch), 100))
             ids = [begin + x + end for texts in parts for x in table.join(map(split_words, texts))]
             yield pa.array(ids, pa.binary())
             pa.default_memory_pool().release_unused()

@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 
+#: Words encoded at once: long texts bring many new ones.
+AT_ONCE = 20_000
+
+
 class WordTable:
     """Ids per word as little-endian unsigned 32-bit integers.
 
@@ -19,7 +23,9 @@ class WordTable:
         """The joined ids of each text, given as a list of words."""
         texts = list(texts)
         new = list(set().union(*texts).difference(self.known))
-        self.known.update(zip(new, self.encode(new), strict=True))
+        for i in range(0, len(new), AT_ONCE):
+            part = new[i : i + AT_ONCE]
+            self.known.update(zip(part, self.encode(part), strict=True))
         joined = [b"".join(map(self.known.__getitem__, words)) for words in texts]
         if len(self.known) > self.most:
             for word in new:
