@@ -45,7 +45,7 @@ def load(path: str) -> WordTable:
         ids = lambda p: fresh[p] if p in fresh else table.known[p]
         return [ids(w[:-1]) + ids(w[-1:]) if c else ids(w) for w, c in zip(words, closed)]
 
-    table = WordTable(encode, most=500_000)
+    table = WordTable(encode, most=900_000)
     return table
 
 
@@ -67,8 +67,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = load(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 32):  # a few texts at a time keep the word lists small
-                part = batch.slice(at, 32)
+            for at in range(0, len(batch), 128):  # a few texts at a time keep the word lists small
+                part = batch.slice(at, 128)
                 texts = [ids + end for ids in table.join(map(split_words, part["text"].to_pylist()))]
                 pieces = [(d, i // (4 * length), i // 4, t[i : i + 4 * length]) for d, t in zip(part["doc_id"].to_pylist(), texts) for i in range(0, len(t), 4 * length)]
                 doc, piece, start, ids = zip(*pieces)
