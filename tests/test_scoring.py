@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
-from tidewatch.operators.scoring import score_students
+from tests.builders import raw_inputs, roster_line
+from tidewatch.operators.scoring import SCORE_COLUMNS, score_students
+from tidewatch.plans.pipeline import EngagementRun
+from tidewatch.sources.tables import RawInputs
 
 AS_OF = dt.date(2026, 5, 23)
 PROFILE_SCHEMA = (
@@ -72,3 +75,20 @@ def test_short_series_overlap_and_long_series_middle_ignored(spark):
     got = {r.student_id: r.trend_direction for r in score_students(profile(spark, rows), AS_OF).collect()}
     # Four values: head = mean of all four (2.5), tail = mean of the last three (3.0).
     assert got == {"S0": "improving", "S1": "stable"}
+
+
+def test_scores_need_no_full_series(spark):
+    """A very active student scores the same from the ends of the series as from all of it."""
+    busy = [(i, "S1", "2026-05-01", str(60 if i < 11 else i % 7 if i < 4990 else 5), "1") for i in range(5000)]
+    others = [(6000 + i, f"S{2 + i % 5}", "2026-05-02", str(i * 7 % 50), "2") for i in range(40)]
+    others += [(7000, None, "2026-05-02", "30", "2"), (7001, "S8", "2026-05-02", "9", "2"), (7002, "S8", "2026-05-02", "3", "2")]
+    raw = raw_inputs(spark, [roster_line(i, f"S{i}") for i in range(1, 10)], busy + others, [(1, "S9", "2026-05-20", "Note")])
+    raw = RawInputs(raw.roster, raw.metrics.repartition(5), raw.notes)
+    columns = ["student_id", *SCORE_COLUMNS]
+    ends = EngagementRun(spark, as_of=AS_OF, raw=raw).scored.select(columns)
+    full = EngagementRun(spark, as_of=AS_OF, raw=raw, with_series=True).scored.select(columns)
+    assert sorted(ends.collect()) == sorted(full.collect())
+    got = {r.student_id: r.trend_direction for r in ends.collect()}
+    assert got["S1"] == "declining" and got["S8"] == got["S9"] == "stable"
+    plan = ends._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "daily_session_series" not in plan

@@ -7,13 +7,14 @@ by partial aggregation on the map side instead of being shuffled line by line in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.sources.tables import ROSTER_COLUMNS
 
 TOTAL_COLUMNS = ("session_total_min", "practice_total_q", "attendance_days")
 SERIES_COLUMNS = ("daily_session_series", "daily_practice_series", "daily_dates")
+END_COLUMNS = ("series_lines", "series_head", "series_tail")
 NOTE_COLUMNS = ("latest_note_date", "latest_note_text")
 PROFILE_COLUMNS = (*ROSTER_COLUMNS, *TOTAL_COLUMNS, *SERIES_COLUMNS, *NOTE_COLUMNS)
 
@@ -63,6 +64,31 @@ def activity_summary(typed_metrics: DataFrame) -> DataFrame:
     )
 
 
+def activity_ends(typed_metrics: DataFrame, head: int, tail: int) -> DataFrame:
+    """Per student_id: totals, the number of lines (`series_lines`), and the minutes of the
+    first `head` and last `tail` lines in line order (`series_head`, `series_tail`).
+
+    The row-number limits apply before the shuffle, so however many lines a student has,
+    only `head + tail` of them leave each input partition.
+    """
+    line = F.struct("_ord", F.col("session_attended_min").alias("m"))
+
+    def first(order, n: int, name: str) -> DataFrame:
+        at = F.row_number().over(Window.partitionBy("student_id").orderBy(order))
+        lines = typed_metrics.select("student_id", "_ord", "session_attended_min").withColumn("_at", at)
+        return lines.where(F.col("_at") <= n).select("student_id", line.alias(name))
+
+    totals = typed_metrics.groupBy("student_id").agg(*_totals_aggs(), F.count(F.lit(1)).alias("series_lines"))
+    parts = totals.unionByName(first(F.col("_ord").asc(), head, "_head"), allowMissingColumns=True)
+    parts = parts.unionByName(first(F.col("_ord").desc(), tail, "_tail"), allowMissingColumns=True)
+    minutes = lambda lines: F.transform(F.sort_array(F.collect_list(lines)), lambda x: x["m"])
+    return parts.groupBy("student_id").agg(
+        *[F.max(c).alias(c) for c in (*TOTAL_COLUMNS, "series_lines")],
+        minutes("_head").alias("series_head"),
+        minutes("_tail").alias("series_tail"),
+    )
+
+
 def latest_note(typed_notes: DataFrame) -> DataFrame:
     """Per student_id: the newest note; same-day ties go to the later line, undated notes
     count only when the student has no dated one."""
@@ -99,3 +125,12 @@ def student_profile(roster: DataFrame, typed_metrics: DataFrame, typed_notes: Da
     """
     prof = join_latest_note(join_activity(roster, activity_summary(typed_metrics)), latest_note(typed_notes))
     return prof.select(*PROFILE_COLUMNS, "_ord")
+
+
+def scoring_profile(roster: DataFrame, typed_metrics: DataFrame, typed_notes: DataFrame, head: int, tail: int) -> DataFrame:
+    """The profile with the ends of each student's series in place of the series: all that
+    scores need, and of bounded size for students with any number of lines."""
+    ends = join_activity(roster, activity_ends(typed_metrics, head, tail))
+    return join_latest_note(ends, latest_note(typed_notes)).select(
+        *ROSTER_COLUMNS, *TOTAL_COLUMNS, *END_COLUMNS, *NOTE_COLUMNS, "_ord"
+    )

@@ -341,6 +341,27 @@ def clean_inputs(raw: RawInputs) -> CleanInputs:
     )
 
 
+def lines_with_id(raw: RawInputs) -> tuple[DataFrame, DataFrame]:
+    """Typed metric and note lines that name a student.
+
+    A missing ID would get a placeholder that matches no roster student, so work that
+    joins lines to the roster reads these and needs no ID repair.
+    """
+    m = null_tokens(raw.metrics, METRIC_COLUMNS).where(~is_blank_id("student_id"))
+    n = null_tokens(raw.notes, NOTE_COLUMNS).where(~is_blank_id("student_id"))
+    metrics = m.select(
+        F.col("row_id").alias("_ord"),
+        "student_id",
+        lenient_date("metric_date").alias("metric_date"),
+        *[F.coalesce(lenient_double(c), F.lit(0.0)).alias(c) for c in MEASURES],
+        "loaded_at",
+    )
+    notes = n.select(
+        F.col("row_id").alias("_ord"), "student_id", lenient_date("note_date").alias("note_date"), "note_text", "loaded_at"
+    )
+    return metrics, notes
+
+
 def clean_roster(raw_roster: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Roster-only cleaning: (repaired lines, deduped rows, placeholders).
 

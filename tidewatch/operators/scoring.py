@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_AS_OF, RECOMMENDED_ACTIONS, ScoringParams
 from tidewatch.functions import clamp
+from tidewatch.operators.activity import END_COLUMNS
 
 SCORE_COLUMNS = (
     "attendance_rate",
@@ -47,6 +48,12 @@ def trend(series: Column, p: ScoringParams = ScoringParams()) -> tuple[Column, C
     return trend_from_means(enough, head, tail, p)
 
 
+def trend_from_ends(lines: Column, head: Column, tail: Column, p: ScoringParams = ScoringParams()) -> tuple[Column, Column]:
+    """(component, direction) from the number of lines and the first and last minutes."""
+    enough = F.coalesce(lines, F.lit(0)) >= p.trend_tail
+    return trend_from_means(enough, _mean(head, F.nullif(F.size(head), F.lit(0))), _mean(tail, F.lit(p.trend_tail)), p)
+
+
 def trend_from_means(enough: Column, head: Column, tail: Column, p: ScoringParams = ScoringParams()) -> tuple[Column, Column]:
     """(component, direction) from the head and tail means; `enough` is false when the
     series is missing or shorter than the tail."""
@@ -85,6 +92,12 @@ def recommended_action(level: Column) -> Column:
     return expr
 
 
+def score_from_ends(profile: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF, p: ScoringParams = ScoringParams()) -> DataFrame:
+    """`score_students` for a profile that holds the ends of each series (`scoring_profile`)."""
+    ends = [F.col(c) for c in END_COLUMNS]
+    return score_students(profile, as_of, p, trend_parts=trend_from_ends(*ends, p)).drop(*END_COLUMNS)
+
+
 def score_students(
     profile: DataFrame,
     as_of: dt.date | Column = DEFAULT_AS_OF,

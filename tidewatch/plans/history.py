@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import TIERS
 from tidewatch.functions import utc_date
-from tidewatch.operators import activity, scoring
+from tidewatch.operators import scoring
 from tidewatch.plans.pipeline import EngagementRun
 from tidewatch.sources.tables import read_raw_inputs
 
@@ -17,14 +17,13 @@ from tidewatch.sources.tables import read_raw_inputs
 def windowed_scores(run: EngagementRun) -> DataFrame:
     """Scores counting only metric lines dated in the `window_days` days before as_of.
 
-    For feeds holding long histories this also bounds each student's series.
+    For feeds holding long histories.
     """
     w = run.params.window_days
     lo = run.as_of - dt.timedelta(days=w)
     hi = run.as_of - dt.timedelta(days=1)
-    m = run.typed_metrics.where(F.col("metric_date").between(F.lit(lo), F.lit(hi)))
-    profile = activity.student_profile(run.clean.roster, m, run.typed_notes)
-    return scoring.score_students(profile, run.as_of, run.params)
+    metrics, notes = run.lines_with_id
+    return run.score_lines(metrics.where(F.col("metric_date").between(F.lit(lo), F.lit(hi))), notes)
 
 
 def _midnight_utc(day: dt.date) -> dt.datetime:
@@ -58,7 +57,8 @@ def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
     def seen_by(load_day: str):
         return F.explode(F.filter(day_arr, lambda d: d > F.col(load_day))).alias("snapshot_date")
 
-    m = run.typed_metrics.select(
+    metrics, note_lines = run.lines_with_id
+    m = metrics.select(
         "student_id", "_ord", F.col("session_attended_min").alias("m"), F.col("practice_questions").alias("q"),
         utc_date("loaded_at").alias("load_day"),
     )
@@ -84,7 +84,7 @@ def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
         )
         .select("student_id", seen_by("load_day"), "n", "sm", "sq", "att")
     )
-    nt = run.typed_notes.select("student_id", "_ord", "note_date", "note_text", utc_date("loaded_at").alias("load_day"))
+    nt = note_lines.select("student_id", "_ord", "note_date", "note_text", utc_date("loaded_at").alias("load_day"))
     key = F.struct(F.col("note_date").isNotNull().alias("dated"), F.col("note_date").alias("d"), F.col("_ord").alias("o"))
     notes = (
         nt.groupBy("student_id", "load_day")
@@ -102,15 +102,8 @@ def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
         F.slice(F.sort_array(F.collect_list("tail"), asc=False), 1, p.trend_tail).alias("_tails"),
         F.max_by("note", "note_key").alias("_note"),
     )
-    roster_days = run.clean.roster.select("student_id", "_ord", F.explode(day_arr).alias("snapshot_date"))
+    roster_days = run.typed_roster.select("student_id", "_ord", F.explode(day_arr).alias("snapshot_date"))
     j = roster_days.join(known, ["student_id", "snapshot_date"], "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    hn = F.least(n, F.lit(p.trend_head))
-    head_vals = F.transform(F.slice(F.col("_heads"), F.lit(1), hn), lambda x: x["m"])
-    tail_vals = F.transform(F.sort_array(F.col("_tails")), lambda x: x["m"])
-    def fold(arr):  # left to right, as the full-series trend sums
-        return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
-
     staged = j.select(
         "snapshot_date",
         "student_id",
@@ -119,12 +112,11 @@ def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
         F.coalesce("practice_total_q", F.lit(0.0)).alias("practice_total_q"),
         F.coalesce("attendance_days", F.lit(0).cast("long")).alias("attendance_days"),
         F.col("_note.note_date").alias("latest_note_date"),
-        (n >= p.trend_tail).alias("_enough"),
-        F.when(n >= p.trend_tail, fold(head_vals) / hn).alias("_head"),
-        F.when(n >= p.trend_tail, fold(tail_vals) / F.lit(p.trend_tail)).alias("_tail"),
+        F.col("n").alias("series_lines"),
+        F.transform("_heads", lambda x: x["m"]).alias("series_head"),
+        F.transform(F.sort_array("_tails"), lambda x: x["m"]).alias("series_tail"),
     )
-    parts_t = scoring.trend_from_means(F.col("_enough"), F.col("_head"), F.col("_tail"), p)
-    scored = scoring.score_students(staged, F.col("snapshot_date"), p, trend_parts=parts_t)
+    scored = scoring.score_from_ends(staged, F.col("snapshot_date"), p)
     return scored.select("snapshot_date", "student_id", "risk_score", "risk_level")
 
 

@@ -15,9 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions import lenient_date, lenient_double, utc_date
+from tidewatch.functions import utc_date
 from tidewatch.operators import activity, cleaning
-from tidewatch.sources.tables import ROSTER_COLUMNS, RawInputs, read_raw_inputs
+from tidewatch.sources.tables import ROSTER_COLUMNS, read_raw_inputs
 
 DIM_COLUMNS = (*ROSTER_COLUMNS, "_ord")
 
@@ -82,29 +82,6 @@ def roster_merge(spark: SparkSession, raw_roster: DataFrame, store: str, thresho
 NOTE_KEY = "_note_key"
 
 
-def _typed_fact_lines(raw: RawInputs) -> tuple[DataFrame, DataFrame]:
-    """Metric and note lines typed for the profile.
-
-    A missing ID would get a placeholder that never matches a roster student, so such
-    lines are simply left out of the profile merge.
-    """
-    m = cleaning.null_tokens(raw.metrics, ("student_id", "metric_date", "session_attended_min", "practice_questions"))
-    m = m.where(~(F.col("student_id").isNull() | F.col("student_id").rlike(r"^\s*$")))
-    metrics = m.select(
-        F.col("row_id").alias("_ord"),
-        "student_id",
-        lenient_date("metric_date").alias("metric_date"),
-        *[F.coalesce(lenient_double(c), F.lit(0.0)).alias(c) for c in ("session_attended_min", "practice_questions")],
-        "loaded_at",
-    )
-    n = cleaning.null_tokens(raw.notes, ("student_id", "note_date", "note_text"))
-    n = n.where(~(F.col("student_id").isNull() | F.col("student_id").rlike(r"^\s*$")))
-    notes = n.select(
-        F.col("row_id").alias("_ord"), "student_id", lenient_date("note_date").alias("note_date"), "note_text", "loaded_at"
-    )
-    return metrics, notes
-
-
 LINES = "_lines"  # array<struct<_ord, m, q, d>>: the student's metric lines, sorted by line
 
 
@@ -167,7 +144,7 @@ def refresh_profile(
 
     log_path, facts_path = os.path.join(store, "batches"), os.path.join(store, "facts")
     version, metric_row, note_row = _last_batch(spark, log_path)
-    metrics, notes = _typed_fact_lines(raw)
+    metrics, notes = cleaning.lines_with_id(raw)
     metrics = metrics.where(F.col("_ord") > metric_row)
     notes = notes.where(F.col("_ord") > note_row)
     day = utc_date("loaded_at").alias("day")

@@ -21,8 +21,8 @@ from tidewatch.sources.sinks import write_table
 from tidewatch.sources.tables import METRIC_COLUMNS, read_raw_inputs
 
 
-def _run(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> EngagementRun:
-    return EngagementRun(spark, tables_dir, as_of=as_of)
+def _run(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, with_series: bool = False) -> EngagementRun:
+    return EngagementRun(spark, tables_dir, as_of=as_of, with_series=with_series)
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -113,13 +113,13 @@ def latest_note(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    j = activity.join_activity(run.clean.roster, activity.activity_summary(run.typed_metrics))
+    j = activity.join_activity(run.typed_roster, activity.activity_summary(run.lines_with_id[0]))
     return j.select(*activity.ROSTER_COLUMNS, *activity.TOTAL_COLUMNS, *activity.SERIES_COLUMNS)
 
 
 def join_latest_note(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    j = activity.join_latest_note(run.clean.roster, activity.latest_note(run.typed_notes))
+    j = activity.join_latest_note(run.typed_roster, activity.latest_note(run.lines_with_id[1]))
     return j.select(*activity.ROSTER_COLUMNS, *activity.NOTE_COLUMNS)
 
 
@@ -160,7 +160,7 @@ SCORED_COLUMNS = (*activity.PROFILE_COLUMNS, *scoring.SCORE_COLUMNS)
 
 def scored_students(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Scored table (written)."""
-    run = _run(spark, tables_dir, as_of)
+    run = _run(spark, tables_dir, as_of, with_series=True)
     return _persist(spark, run.scored, "scored").select(*SCORED_COLUMNS)
 
 
@@ -170,7 +170,7 @@ ENRICHED_COLUMNS = (*SCORED_COLUMNS, *enrichment.ENRICH_COLUMNS)
 
 
 def at_risk(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, tables_dir, as_of).at_risk.select(*SCORED_COLUMNS)
+    return _run(spark, tables_dir, as_of, with_series=True).at_risk.select(*SCORED_COLUMNS)
 
 
 def assign_batches(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -198,7 +198,7 @@ def template_messages(spark: SparkSession, tables_dir: str, as_of: dt.date = DEF
 
 
 def template_enrichment(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _run(spark, tables_dir, as_of).template_enriched.select(*ENRICHED_COLUMNS)
+    return _run(spark, tables_dir, as_of, with_series=True).template_enriched.select(*ENRICHED_COLUMNS)
 
 
 def parse_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def enrichment_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_messages(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    run = _run(spark, tables_dir, as_of)
+    run = _run(spark, tables_dir, as_of, with_series=True)
     return enrichment.merge_messages(run.template_enriched, run.routed).select(*ENRICHED_COLUMNS)
 
 
@@ -298,12 +298,12 @@ def run_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_A
 
 def campus_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return reports.campus_daily_engagement(run.typed_metrics, run.clean.roster)
+    return reports.campus_daily_engagement(run.lines_with_id[0], run.typed_roster)
 
 
 def approx_campus_active_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return reports.approx_campus_active_students(run.typed_metrics, run.clean.roster)
+    return reports.approx_campus_active_students(run.lines_with_id[0], run.typed_roster)
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -399,7 +399,7 @@ def student_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campus_weekly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return reports.campus_weekly_engagement(run.typed_metrics, run.clean.roster)
+    return reports.campus_weekly_engagement(run.lines_with_id[0], run.typed_roster)
 
 
 def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

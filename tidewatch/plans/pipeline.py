@@ -29,13 +29,17 @@ class EngagementRun:
         params: ScoringParams = ScoringParams(),
         enrich: EnrichmentParams = EnrichmentParams(),
         raw: RawInputs | None = None,
+        with_series: bool = False,
     ):
+        """`with_series` keeps the full activity series in the scored table and all that
+        derives from it; without, no student's lines are gathered in one place."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
         self.params = params
         self.enrich = enrich
         self._raw = raw
+        self.with_series = with_series
 
     # ---------------------------------------------------------------- inputs
     @cached_property
@@ -63,6 +67,11 @@ class EngagementRun:
     def typed_notes(self) -> DataFrame:
         return self.clean.notes
 
+    @cached_property
+    def lines_with_id(self) -> tuple[DataFrame, DataFrame]:
+        """(metric lines, note lines) that can match a roster student."""
+        return cleaning.lines_with_id(self.raw)
+
     @cached_property
     def quality_events(self) -> DataFrame:
         return self.clean.quality_events()
@@ -70,11 +79,19 @@ class EngagementRun:
     # ---------------------------------------------------------------- profile and score
     @cached_property
     def profile(self) -> DataFrame:
-        return activity.student_profile(self.clean.roster, self.clean.metrics, self.clean.notes)
+        return activity.student_profile(self.typed_roster, *self.lines_with_id)
 
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.score_students(self.profile, self.as_of, self.params)
+        if self.with_series:
+            return scoring.score_students(self.profile, self.as_of, self.params)
+        return self.score_lines(*self.lines_with_id)
+
+    def score_lines(self, metrics: DataFrame, notes: DataFrame) -> DataFrame:
+        """Scores of the roster's students by the given typed lines."""
+        p = self.params
+        ends = activity.scoring_profile(self.typed_roster, metrics, notes, p.trend_head, p.trend_tail)
+        return scoring.score_from_ends(ends, self.as_of, p)
 
     @cached_property
     def template_enriched(self) -> DataFrame:

@@ -83,7 +83,7 @@ def score_breakdown(enriched: DataFrame) -> DataFrame:
 def run_log(run, enriched: DataFrame, started: dt.datetime, usage: DataFrame | None = None, errors=None) -> DataFrame:
     """One-row run log: counts only, no student IDs or raw values."""
     usage = usage if usage is not None else run.usage_without_model(enriched)
-    return reports.run_summary(started, run.profile, usage, run.quality_summary, errors)
+    return reports.run_summary(started, run.typed_roster, usage, run.quality_summary, errors)
 
 
 def write_outbox(enriched: DataFrame, path: str) -> DataFrame:
