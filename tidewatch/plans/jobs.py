@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_AS_OF
-from tidewatch.operators import activity, audits, cleaning, enrichment, ranking, reports, scoring
+from tidewatch.operators import activity, audits, cleaning, enrichment, outcomes, ranking, reports, scoring
 from tidewatch.plans import publish
 from tidewatch.plans.pipeline import EngagementRun
 from tidewatch.workspace import output_dir, run_dir
@@ -213,6 +213,14 @@ def route_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).routed
 
 
+def message_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated texts against the rules of the request; those that break one are written
+    to the table `held_messages`."""
+    reviewed = outcomes.review_messages(_run(spark, tables_dir).routed)
+    _persist(spark, reviewed.where(~F.col("passed")), "held_messages")
+    return reviewed.drop("facilitator_summary", "whatsapp_message")
+
+
 def enrichment_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     return enrichment.enrichment_usage(run.checked_replies, run.routed)
@@ -397,6 +405,26 @@ def student_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.student_risk_history(history.snapshot_scores(_run(spark, tables_dir), days))
 
 
+def risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the tiers of a week of daily snapshots foretold a week without attendance."""
+    from tidewatch.plans import history
+
+    run = _run(spark, tables_dir)
+    days = [dt.date(2026, 5, 12) + dt.timedelta(days=i) for i in range(7)]
+    return outcomes.risk_backtest(history.snapshot_scores(run, days), run.lines_with_id[0], days)
+
+
+def intervention_outcomes(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 5, 11)) -> DataFrame:
+    """What became of students at risk on `day` (written, with the rates per campus)."""
+    from tidewatch.plans import history
+
+    run = _run(spark, tables_dir)
+    scored = history.snapshot_scores(run, [day]).join(run.typed_roster.select("student_id", "campus_id"), "student_id")
+    found = _persist(spark, outcomes.intervention_outcomes(scored, *run.lines_with_id, day), "intervention_outcomes")
+    _persist(spark, outcomes.intervention_rates(found), "intervention_rates")
+    return found
+
+
 def campus_weekly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     return reports.campus_weekly_engagement(run.lines_with_id[0], run.typed_roster)
