@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import exact_dedup, line_dedup, packing, quality, secret_scan, sentencepiece_bpe, sharding, simhash, warc
+from tidewatch.llm import (
+    exact_dedup,
+    filter_audit,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    sentencepiece_bpe,
+    sharding,
+    simhash,
+    token_files,
+    warc,
+)
 from tidewatch.llm.columns import text_of
 from tidewatch.workspace import run_dir
 
@@ -97,3 +109,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.cut_pieces(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"))
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.place_pieces(checked)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token sequences, and list where each one lies in the files."""
+    folder = run_dir(spark, "tokens")
+    token_files.write_documents(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"), folder, id_type="uint16")
+    return token_files.read_documents(spark, folder).select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, what five document filters remove in every order they can run in."""
+    patterns = filter_audit.failure_patterns(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return filter_audit.audit(patterns)
