@@ -64,7 +64,6 @@ class EnrichmentParams:
     """Batching and client settings for drafted outreach text."""
 
     batch_size: int = 10
-    calls_per_commit: int = 2000  # batches called between two commits of their outcomes
     model_enabled: bool = True
     max_tokens: int = 4096
     temperature: float = 0.3
