@@ -165,23 +165,23 @@ def test_failed_run_still_writes_the_run_log(spark):
     assert log.errors_encountered == ["RuntimeError"]  # no message: it may quote student data
 
 
-def test_profile_refresh_survives_a_stop_between_write_and_log(spark, tiny_dir):
-    import os
-    import tempfile
-
+def test_profile_refresh_survives_a_stop_between_write_and_log(spark, tmp_path):
+    from tests.builders import raw_inputs, roster_line
     from tests.oracle import spark_rows
     from tidewatch.plans import incremental
 
-    store = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
-    incremental.refresh_profile(spark, tiny_dir, store, stop_after=3)
-    # A stop after writing the next version but before logging its day leaves an
-    # unlogged version behind; here it is a deliberately wrong copy.
-    logged = spark.read.parquet(os.path.join(store, "batches")).agg(F.max("version")).first()[0]
-    current = spark.read.parquet(os.path.join(store, "facts")).where(F.col("version") == logged).drop("version")
-    incremental._write_version(current.withColumn("session_total_min", F.col("session_total_min") * 2), os.path.join(store, "facts"), logged + 1)
-    incremental.refresh_profile(spark, tiny_dir, store)
-    got = incremental.stored_profile(spark, store)
-    assert spark_rows(got) == spark_rows(jobs.student_profile(spark, tiny_dir))
+    raw = raw_inputs(spark, [roster_line(1, "S1"), roster_line(2, "S2")], [(1, "S1", "2026-05-01", "10", "1")])
+    tables, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    for name, table in (("roster_rows", raw.roster), ("metric_rows", raw.metrics), ("note_rows", raw.notes)):
+        table.write.parquet(f"{tables}/{name}.parquet")
+    incremental.refresh_profile(spark, tables, store, stop_after=0)
+    assert incremental.stored_profile(spark, store).where("session_total_min = 0").count() == 2
+    # A stop between writing a day's activity and logging it leaves rows that don't count.
+    facts = incremental._stores(spark, store)[1]
+    facts._put(incremental._delta_profile(*incremental.cleaning.lines_with_id(raw)))
+    for _ in range(2):
+        incremental.refresh_profile(spark, tables, store)
+        assert spark_rows(incremental.stored_profile(spark, store)) == spark_rows(jobs.student_profile(spark, tables))
 
 
 def test_profile_refresh_takes_late_lines_and_new_students(spark, tmp_path):
@@ -197,7 +197,8 @@ def test_profile_refresh_takes_late_lines_and_new_students(spark, tmp_path):
     day, store = "2026-05-01", str(tmp_path / "store")
     save([roster_line(1, "S1")], [(1, "S1", day, "10", "1"), (2, "S2", day, "7", "1")])
     incremental.refresh_profile(spark, str(tmp_path), store)
-    # More lines of the same load day, and a student who was not on the roster before.
+    # More lines of the same load day, and a student who was not on the roster before. The
+    # stored steps hold what is new, not the whole table.
     save([roster_line(1, "S1"), roster_line(2, "S2")], [(1, "S1", day, "10", "1"), (2, "S2", day, "7", "1"), (3, "S1", day, "10", "2")])
     incremental.refresh_profile(spark, str(tmp_path), store)
     got = incremental.stored_profile(spark, store)

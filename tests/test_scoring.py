@@ -1,4 +1,4 @@
-"""The risk formula on hand-built profiles (clock fixed at 2026-05-23)."""
+"""The risk formula on hand-built profiles with a fixed clock."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tidewatch.operators.scoring import SCORE_COLUMNS, score_students
 from tidewatch.plans.pipeline import EngagementRun
 from tidewatch.sources.tables import RawInputs
 
-AS_OF = dt.date(2026, 5, 23)
+AS_OF = dt.date(2026, 3, 4)
 PROFILE_SCHEMA = (
     "student_id string, student_name string, campus_id string, parent_phone string, facilitator_email string, "
     "session_total_min double, practice_total_q double, attendance_days long, daily_session_series array<double>, "
@@ -28,17 +28,17 @@ def profile(spark, rows):
     return spark.createDataFrame(out, PROFILE_SCHEMA)
 
 
+# Invented students; the scores are worked out by hand from the formula:
+# 35 (1 - days/14) + 30 (1 - questions/210) + 20, 10 or 0 for the trend + note age/2.
 CASES = [
-    (0, 0, [10.0] * 11 + [0.0] * 3, None, 100.0, "CRITICAL", "declining"),
-    (0, 0, [10.0, 20.0], 0, 75.0, "CRITICAL", "stable"),
-    (0, 7, [10.0, 20.0], 0, 74.0, "HIGH", "stable"),
-    (0, 210, [10.0, 20.0], 15, 52.5, "HIGH", "stable"),
-    (0, 210, [0.0] * 11 + [30.0] * 3, 0, 35.0, "MEDIUM", "improving"),
-    (7, 210, [30.0] * 14, 15, 25.0, "MEDIUM", "stable"),
-    (14, 210, [0.0] * 11 + [30.0] * 3, 0, 0.0, "LOW", "improving"),
-    (0, 0, None, None, 90.0, "CRITICAL", "stable"),
-    (0, 0, [5.0, 5.0, 5.0], None, 80.0, "CRITICAL", "stable"),
-    (30, 0, [9.0] * 20, -10, 30.0, "MEDIUM", "stable"),
+    (3, 42, [40.0, 35.0, 0.0, 0.0, 12.0], 6, 74.5, "HIGH", "declining"),
+    (0, 0, [25.0, 0.0, 0.0, 0.0], None, 100.0, "CRITICAL", "declining"),
+    (7, 105, [0.0, 20.0, 40.0, 60.0], 12, 38.5, "MEDIUM", "improving"),
+    (14, 210, [30.0] * 6, 24, 12.0, "LOW", "stable"),
+    (2, 21, [15.0], 3, 68.5, "HIGH", "stable"),
+    (0, 0, None, 9, 79.5, "CRITICAL", "stable"),
+    (21, 420, [50.0] * 12 + [10.0] * 3, -4, 20.0, "LOW", "declining"),
+    (1, 10, [0.0, 0.0], None, 86.07, "CRITICAL", "stable"),
 ]
 
 
@@ -91,4 +91,6 @@ def test_scores_need_no_full_series(spark):
     got = {r.student_id: r.trend_direction for r in ends.collect()}
     assert got["S1"] == "declining" and got["S8"] == got["S9"] == "stable"
     plan = ends._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan and "daily_session_series" not in plan
+    assert "daily_session_series" not in plan and "Window" not in plan
+    final = plan.split("Initial Plan")[0]
+    assert sum("Scan" in line and "session_attended_min" in line for line in final.splitlines()) == 1

@@ -7,7 +7,7 @@ by partial aggregation on the map side instead of being shuffled line by line in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.sources.tables import ROSTER_COLUMNS
@@ -16,6 +16,8 @@ TOTAL_COLUMNS = ("session_total_min", "practice_total_q", "attendance_days")
 SERIES_COLUMNS = ("daily_session_series", "daily_practice_series", "daily_dates")
 END_COLUMNS = ("series_lines", "series_head", "series_tail")
 NOTE_COLUMNS = ("latest_note_date", "latest_note_text")
+#: Width of a block of line numbers.
+LINE_BLOCK = 1 << 22
 PROFILE_COLUMNS = (*ROSTER_COLUMNS, *TOTAL_COLUMNS, *SERIES_COLUMNS, *NOTE_COLUMNS)
 
 
@@ -64,31 +66,43 @@ def activity_summary(typed_metrics: DataFrame) -> DataFrame:
     )
 
 
-def activity_ends(typed_metrics: DataFrame, head: int, tail: int) -> DataFrame:
-    """Per student_id: totals, the number of lines (`series_lines`), and the minutes of the
-    first `head` and last `tail` lines in line order (`series_head`, `series_tail`).
+def fold_lines(typed_metrics: DataFrame, by: tuple[str, ...], head: int, tail: int) -> DataFrame:
+    """Per `by` and block of line numbers: totals, the number of lines, and the first `head`
+    and last `tail` lines (`_head`, `_tail`).
 
-    The row-number limits apply before the shuffle, so however many lines a student has,
-    only `head + tail` of them leave each input partition.
+    One pass over the lines. However many lines a student has, a row gathers at most those of
+    one block, and only the ends of it go on to `folded`.
     """
     line = F.struct("_ord", F.col("session_attended_min").alias("m"))
-
-    def first(order, n: int, name: str) -> DataFrame:
-        at = F.row_number().over(Window.partitionBy("student_id").orderBy(order))
-        lines = typed_metrics.select("student_id", "_ord", "session_attended_min").withColumn("_at", at)
-        return lines.where(F.col("_at") <= n).select("student_id", line.alias(name))
-
-    totals = typed_metrics.groupBy("student_id").agg(*_totals_aggs(), F.count(F.lit(1)).alias("series_lines"))
-    parts = totals.unionByName(first(F.col("_ord").asc(), head, "_head"), allowMissingColumns=True)
-    parts = parts.unionByName(first(F.col("_ord").desc(), tail, "_tail"), allowMissingColumns=True)
-    minutes = lambda lines: F.transform(F.sort_array(F.collect_list(lines)), lambda x: x["m"])
-    return parts.groupBy("student_id").agg(
-        *[F.max(c).alias(c) for c in (*TOTAL_COLUMNS, "series_lines")],
-        minutes("_head").alias("series_head"),
-        minutes("_tail").alias("series_tail"),
+    return (
+        typed_metrics.withColumn("_block", F.floor(F.col("_ord") / F.lit(LINE_BLOCK)))
+        .groupBy(*by, "_block")
+        .agg(*_totals_aggs(), F.count(F.lit(1)).alias("series_lines"), F.sort_array(F.collect_list(line)).alias("_lines"))
+        .select(*by, *TOTAL_COLUMNS, "series_lines", F.slice("_lines", 1, head).alias("_head"), _last("_lines", tail).alias("_tail"))
     )
 
 
+def _last(lines: str | Column, n: int) -> Column:
+    return F.slice(lines, F.greatest(F.size(lines) - (n - 1), F.lit(1)), F.lit(n))
+
+
+def folded(head: int, tail: int) -> list[Column]:
+    """Aggregates that merge rows of `fold_lines` into totals, `series_lines`, and the minutes
+    of the first and last lines (`series_head`, `series_tail`)."""
+    ends = lambda c: F.sort_array(F.flatten(F.collect_list(c)))
+    minutes = lambda lines: F.transform(lines, lambda x: x["m"])
+    return [
+        *[F.sum(c).alias(c) for c in (*TOTAL_COLUMNS, "series_lines")],
+        minutes(F.slice(ends("_head"), 1, head)).alias("series_head"),
+        minutes(_last(ends("_tail"), tail)).alias("series_tail"),
+    ]
+
+
+def activity_ends(typed_metrics: DataFrame, head: int, tail: int) -> DataFrame:
+    """Per student_id: totals and the ends of the series of minutes; see `folded`."""
+    return fold_lines(typed_metrics, ("student_id",), head, tail).groupBy("student_id").agg(*folded(head, tail))
+
+
 def latest_note(typed_notes: DataFrame) -> DataFrame:
     """Per student_id: the newest note; same-day ties go to the later line, undated notes
     count only when the student has no dated one."""
@@ -101,9 +115,9 @@ def latest_note(typed_notes: DataFrame) -> DataFrame:
     )
 
 
-def join_activity(roster: DataFrame, activity: DataFrame) -> DataFrame:
+def join_activity(roster: DataFrame, activity: DataFrame, on: str | list[str] = "student_id") -> DataFrame:
     """Roster left-joined to per-student activity; totals default to 0, series stay null."""
-    j = roster.join(activity, "student_id", "left")
+    j = roster.join(activity, on, "left")
     return j.withColumns(
         {
             "session_total_min": F.coalesce(F.col("session_total_min"), F.lit(0.0)),

@@ -92,6 +92,18 @@ def recommended_action(level: Column) -> Column:
     return expr
 
 
+def weighted_score(attendance: Column, practice: Column, trend: Column, notes: Column) -> Column:
+    """The risk score of the four component columns under the given weights."""
+    raw = (
+        F.col("attendance_component") * attendance
+        + F.col("practice_component") * practice
+        + F.col("trend_component") * trend
+        + F.col("notes_component") * notes
+    )
+    # Two decimals the way NumPy rounds: scale, round half to even, unscale.
+    return clamp(F.rint(raw * F.lit(100.0)) / F.lit(100.0), 0.0, 100.0)
+
+
 def score_from_ends(profile: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF, p: ScoringParams = ScoringParams()) -> DataFrame:
     """`score_students` for a profile that holds the ends of each series (`scoring_profile`)."""
     ends = [F.col(c) for c in END_COLUMNS]
@@ -133,14 +145,8 @@ def score_students(
         "notes_component",
         clamp(F.col("days_since_last_note") / F.lit(float(p.note_age_cap)) * F.lit(100.0), 0.0, 100.0),
     )
-    raw = (
-        F.col("attendance_component") * F.lit(p.w_attendance)
-        + F.col("practice_component") * F.lit(p.w_practice)
-        + F.col("trend_component") * F.lit(p.w_trend)
-        + F.col("notes_component") * F.lit(p.w_notes)
-    )
-    # Two decimals the way NumPy rounds: scale, round half to even, unscale.
-    staged = staged.withColumn("risk_score", clamp(F.rint(raw * F.lit(100.0)) / F.lit(100.0), 0.0, 100.0))
+    weights = map(F.lit, (p.w_attendance, p.w_practice, p.w_trend, p.w_notes))
+    staged = staged.withColumn("risk_score", weighted_score(*weights))
     staged = staged.withColumn("risk_level", risk_level(F.col("risk_score"), p))
     staged = staged.withColumn("recommended_action", recommended_action(F.col("risk_level")))
     rest = [c for c in profile.columns if c not in SCORE_COLUMNS]

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.config import TIERS
 from tidewatch.functions import utc_date
-from tidewatch.operators import scoring
+from tidewatch.operators import activity, scoring
 from tidewatch.plans.pipeline import EngagementRun
 from tidewatch.sources.tables import read_raw_inputs
 
@@ -39,85 +39,36 @@ def snapshot(spark: SparkSession, tables_dir: str, day: dt.date) -> DataFrame:
     )
 
 
-def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
-    """Scores of every roster student as known at the start of each day in `days`, in one
-    pass over the fact lines.
+def snapshot_components(run: EngagementRun, days: list[dt.date]) -> DataFrame:
+    """The roster with all score columns as known at the start of each day in `days`
+    (`snapshot_date`), in one pass over the fact lines.
 
     A line loaded (UTC) on day L is known to every snapshot day D > L. Lines are first
-    reduced per (student, load day): totals, the first `trend_head` and last `trend_tail`
-    lines (a row-number limit, applied before the shuffle), and the newest note. Each such
-    partial row is then copied to the snapshot days that see it -- at most len(days)
-    copies of a per-student-per-day row, never of a line -- and re-aggregated per
-    (student, snapshot day). A student's series before D is its lines loaded before D in
-    line order, so the head and tail are taken from the partial heads and tails.
+    reduced per (student, load day): totals, the ends of the series, and the newest note. Each
+    such partial row is then copied to the snapshot days that see it -- at most len(days)
+    copies of a per-student-per-day row, never of a line -- and merged per (student,
+    snapshot day).
     """
     p = run.params
     day_arr = F.array(*[F.lit(d) for d in sorted(days)])
+    seen_by = F.explode(F.filter(day_arr, lambda d: d > F.col("load_day"))).alias("snapshot_date")
 
-    def seen_by(load_day: str):
-        return F.explode(F.filter(day_arr, lambda d: d > F.col(load_day))).alias("snapshot_date")
-
-    metrics, note_lines = run.lines_with_id
-    m = metrics.select(
-        "student_id", "_ord", F.col("session_attended_min").alias("m"), F.col("practice_questions").alias("q"),
-        utc_date("loaded_at").alias("load_day"),
-    )
-    per_day = Window.partitionBy("student_id", "load_day")
-    line = F.struct(F.col("_ord"), F.col("m"))
-    heads = (
-        m.withColumn("_rn", F.row_number().over(per_day.orderBy(F.col("_ord").asc())))
-        .where(F.col("_rn") <= p.trend_head)
-        .select("student_id", seen_by("load_day"), line.alias("head"))
-    )
-    tails = (
-        m.withColumn("_rn", F.row_number().over(per_day.orderBy(F.col("_ord").desc())))
-        .where(F.col("_rn") <= p.trend_tail)
-        .select("student_id", seen_by("load_day"), line.alias("tail"))
-    )
-    totals = (
-        m.groupBy("student_id", "load_day")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("m").alias("sm"),
-            F.sum("q").alias("sq"),
-            F.count_if(F.col("m") > 0).alias("att"),
-        )
-        .select("student_id", seen_by("load_day"), "n", "sm", "sq", "att")
-    )
-    nt = note_lines.select("student_id", "_ord", "note_date", "note_text", utc_date("loaded_at").alias("load_day"))
+    metrics, note_lines = (lines.withColumn("load_day", utc_date("loaded_at")) for lines in run.lines_with_id)
+    activity_parts = activity.fold_lines(metrics, ("student_id", "load_day"), p.trend_head, p.trend_tail)
     key = F.struct(F.col("note_date").isNotNull().alias("dated"), F.col("note_date").alias("d"), F.col("_ord").alias("o"))
-    notes = (
-        nt.groupBy("student_id", "load_day")
-        .agg(F.max_by(F.struct("note_date", "note_text"), key).alias("note"), F.max(key).alias("note_key"))
-        .select("student_id", seen_by("load_day"), "note", "note_key")
-    )
-    parts = totals.unionByName(heads, allowMissingColumns=True)
-    parts = parts.unionByName(tails, allowMissingColumns=True).unionByName(notes, allowMissingColumns=True)
+    notes = note_lines.groupBy("student_id", "load_day").agg(F.max_by("note_date", key).alias("note_date"), F.max(key).alias("note_key"))
+    parts = activity_parts.select("*", seen_by).unionByName(notes.select("*", seen_by), allowMissingColumns=True)
     known = parts.groupBy("student_id", "snapshot_date").agg(
-        F.sum("n").alias("n"),
-        F.sum("sm").alias("session_total_min"),
-        F.sum("sq").alias("practice_total_q"),
-        F.sum("att").cast("long").alias("attendance_days"),
-        F.slice(F.sort_array(F.collect_list("head")), 1, p.trend_head).alias("_heads"),
-        F.slice(F.sort_array(F.collect_list("tail"), asc=False), 1, p.trend_tail).alias("_tails"),
-        F.max_by("note", "note_key").alias("_note"),
-    )
-    roster_days = run.typed_roster.select("student_id", "_ord", F.explode(day_arr).alias("snapshot_date"))
-    j = roster_days.join(known, ["student_id", "snapshot_date"], "left")
-    staged = j.select(
-        "snapshot_date",
-        "student_id",
-        "_ord",
-        F.coalesce("session_total_min", F.lit(0.0)).alias("session_total_min"),
-        F.coalesce("practice_total_q", F.lit(0.0)).alias("practice_total_q"),
-        F.coalesce("attendance_days", F.lit(0).cast("long")).alias("attendance_days"),
-        F.col("_note.note_date").alias("latest_note_date"),
-        F.col("n").alias("series_lines"),
-        F.transform("_heads", lambda x: x["m"]).alias("series_head"),
-        F.transform(F.sort_array("_tails"), lambda x: x["m"]).alias("series_tail"),
+        *activity.folded(p.trend_head, p.trend_tail), F.max_by("note_date", "note_key").alias("latest_note_date")
     )
-    scored = scoring.score_from_ends(staged, F.col("snapshot_date"), p)
-    return scored.select("snapshot_date", "student_id", "risk_score", "risk_level")
+    roster_days = run.typed_roster.select("student_id", "campus_id", F.explode(day_arr).alias("snapshot_date"))
+    staged = activity.join_activity(roster_days, known, ["student_id", "snapshot_date"])
+    return scoring.score_from_ends(staged, F.col("snapshot_date"), p)
+
+
+def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
+    """Score and tier of every roster student as known at the start of each day in `days`."""
+    return snapshot_components(run, days).select("snapshot_date", "student_id", "risk_score", "risk_level")
 
 
 def daily_risk_snapshots(spark: SparkSession, tables_dir: str, days: list[dt.date], path: str) -> DataFrame:

@@ -1,62 +1,38 @@
 """Incremental maintenance of the student dimension and the stored profile.
 
-Both stores are Parquet tables partitioned by `version`: a merge reads the newest version
-and writes the next one as a new partition, so a stopped merge never damages the
-version being read, and re-running a finished step rewrites the same partition with the
-same rows. A small batch log records which load batches a version includes.
+Both are change stores (see `store`): a step writes rows in proportion to what is new, and the
+mark stored with it says which lines it includes, so a stopped run goes on where it ended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import utc_date
 from tidewatch.operators import activity, cleaning
+from tidewatch.plans.store import ChangeStore, newest
 from tidewatch.sources.tables import ROSTER_COLUMNS, read_raw_inputs
 
-DIM_COLUMNS = (*ROSTER_COLUMNS, "_ord")
-
-
-def _latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    try:
-        t = spark.read.parquet(path)
-    except AnalysisException:
-        return 0, None
-    v = t.agg(F.max("version")).first()[0]
-    if v is None:
-        return 0, None
-    return int(v), t.where(F.col("version") == v).drop("version")
-
-
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    (
-        df.withColumn("version", F.lit(version))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(path)
-    )
+ROSTER_SCHEMA = ", ".join(f"{c} string" for c in ROSTER_COLUMNS) + ", _ord long"
 
 
 # ------------------------------------------------------------------ student dimension
 
 
-def merge_roster(dimension: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Upsert repaired roster lines into the dimension: per student the greatest `_ord` wins.
+def student_dimension(spark: SparkSession, path: str) -> ChangeStore:
+    """One row per student, from its roster line with the greatest `_ord`."""
+    return ChangeStore(spark, path, newest("student_id", "_ord"))
 
-    Inserting new students and updating changed ones is one aggregate over the union,
-    which is idempotent: merging the same lines twice gives the same rows.
-    """
-    incoming = lines.select(*ROSTER_COLUMNS, F.col("row_id").alias("_ord"))
-    both = incoming if dimension is None else dimension.select(*DIM_COLUMNS).unionByName(incoming)
-    payload = F.struct(*[F.col(c) for c in ROSTER_COLUMNS[1:]], F.col("_ord"))
-    agg = both.groupBy("student_id").agg(F.max_by(payload, F.col("_ord")).alias("_r"))
-    return agg.select("student_id", *[F.col(f"_r.{c}").alias(c) for c in DIM_COLUMNS[1:]])
+
+def merge_roster(dimension: ChangeStore, lines: DataFrame) -> None:
+    """Upsert repaired roster lines. Merging the same lines again changes nothing."""
+    rows = lines.select(*ROSTER_COLUMNS, F.col("row_id").alias("_ord"))
+    dimension.add(dimension.merge(rows))
 
 
 def roster_merge(spark: SparkSession, raw_roster: DataFrame, store: str, threshold: int | None = None) -> DataFrame:
@@ -68,13 +44,10 @@ def roster_merge(spark: SparkSession, raw_roster: DataFrame, store: str, thresho
     if threshold is None:
         lo, hi = raw_roster.agg(F.min("row_id"), F.max("row_id")).first()
         threshold = ((lo or 0) + (hi or 0)) // 2
-    initial = lines.where(F.col("row_id") <= threshold)
-    delta = lines.where(F.col("row_id") > threshold)
-    _write_version(merge_roster(None, initial), store, 1)
-    for version in (2, 3):  # the second merge of the same delta must change nothing
-        _, current = _latest_version(spark, store)
-        _write_version(merge_roster(current, delta), store, version)
-    return _latest_version(spark, store)[1]
+    dimension, new = student_dimension(spark, store), F.col("row_id") > threshold
+    for part in (~new, new, new):  # the second merge of the same delta must change nothing
+        merge_roster(dimension, lines.where(part))
+    return dimension.read(ROSTER_SCHEMA)
 
 
 # ------------------------------------------------------------------ stored profile
@@ -82,7 +55,12 @@ def roster_merge(spark: SparkSession, raw_roster: DataFrame, store: str, thresho
 NOTE_KEY = "_note_key"
 
 
-LINES = "_lines"  # array<struct<_ord, m, q, d>>: the student's metric lines, sorted by line
+LINES = "_lines"  # the student's metric lines, sorted by line
+FACTS_SCHEMA = (
+    "student_id string, session_total_min double, practice_total_q double, attendance_days long, "
+    f"{LINES} array<struct<_ord: long, m: double, q: double, d: date>>, _n struct<note_date: date, note_text: string>, "
+    f"{NOTE_KEY} struct<dated: boolean, d: date, o: long>"
+)
 
 
 def _delta_profile(metrics: DataFrame, notes: DataFrame) -> DataFrame:
@@ -105,81 +83,78 @@ def _delta_profile(metrics: DataFrame, notes: DataFrame) -> DataFrame:
     return acts.join(latest, "student_id", "full_outer")
 
 
-def apply_delta(facts: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Fold one load batch into the stored facts, one row per student ID met so far.
+def merge_facts(rows: DataFrame) -> DataFrame:
+    """Fold partial profiles into one row per student ID.
 
-    Lines are merged by line number, whatever order the batches arrive in.
+    Lines are merged by line number, whatever order the load days arrive in.
     """
-    if facts is None:
-        facts = delta.limit(0)
-    d = delta.select("student_id", *[F.col(c).alias(f"_d_{c}") for c in delta.columns if c != "student_id"])
-    newer = F.col(f"_d_{NOTE_KEY}").isNotNull() & (F.col(NOTE_KEY).isNull() | (F.col(f"_d_{NOTE_KEY}") > F.col(NOTE_KEY)))
-    added = [
-        F.when(F.col(c).isNull(), F.col(f"_d_{c}")).otherwise(F.col(c) + F.coalesce(f"_d_{c}", F.lit(0))).alias(c)
-        for c in activity.TOTAL_COLUMNS
-    ]
-    none = F.array().cast(delta.schema[LINES].dataType)
-    lines = F.array_sort(F.concat(F.coalesce(LINES, none), F.coalesce(f"_d_{LINES}", none)))
-    notes = [F.when(newer, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) for c in ("_n", NOTE_KEY)]
-    return facts.join(d, "student_id", "full_outer").select("student_id", *added, lines.alias(LINES), *notes)
+    return rows.groupBy("student_id").agg(
+        *[F.sum(c).alias(c) for c in activity.TOTAL_COLUMNS],
+        F.sort_array(F.flatten(F.collect_list(LINES))).alias(LINES),
+        F.max_by("_n", NOTE_KEY).alias("_n"),
+        F.max(NOTE_KEY).alias(NOTE_KEY),
+    )
+
+
+def _stores(spark: SparkSession, path: str) -> tuple[ChangeStore, ChangeStore]:
+    """The roster (of a student's rows the one stored last counts) and the activity."""
+    roster = ChangeStore(spark, os.path.join(path, "roster"), newest("student_id", "_step"))
+    return roster, ChangeStore(spark, os.path.join(path, "facts"), merge_facts)
+
+
+def refresh_roster(store: ChangeStore, roster: DataFrame) -> None:
+    """Store the students that are new or differ from what is stored."""
+    rows, known = roster.select(*ROSTER_COLUMNS, "_ord"), store.read(ROSTER_SCHEMA)
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in rows.columns]
+    changed = rows.alias("r").join(known.alias("k"), same, "left_anti")
+    store.add(changed.withColumn("_step", F.lit(store.state.commit + 1)))
 
 
 def refresh_profile(
-    spark: SparkSession, tables_dir: str, store: str, stop_after: int | None = None
+    spark: SparkSession, tables_dir: str, store: str, stop_after: int | None = None, days_at_once: int = 10
 ) -> None:
     """Bring the stored profile up to date with the raw tables.
 
-    Lines not yet applied are those beyond the last applied `row_id` of their input, so
-    lines that arrive later on an applied day still count. They are applied by load day
-    (UTC), in order, and the batch log (`<store>/batches`) gets a row after each: a
-    version counts only once it is logged, so a stop in between simply redoes that day.
-    The roster is stored as it stands now, new and changed students included; activity of
-    students who are not on it yet is kept for when they are. `stop_after` stops after that
-    many batches (a planned interruption).
+    Lines are applied by load day (UTC), in order; the last line applied of each day is stored
+    with its activity, in one step. Lines that arrive later on an applied day still count, and a
+    stop in between simply redoes the step. A run that is behind takes `days_at_once` load days
+    in a step. Of the roster, new and changed students are stored; activity of students who are
+    not on it yet is kept for when they are. `stop_after` stops after that many steps (a
+    planned interruption).
     """
     raw = read_raw_inputs(spark, tables_dir)
-    _, deduped, _ = cleaning.clean_roster(raw.roster)
-    roster_path = os.path.join(store, "roster")
-    _write_version(cleaning.typed_roster_from(deduped), roster_path, _latest_version(spark, roster_path)[0] + 1)
+    roster, facts = _stores(spark, store)
+    refresh_roster(roster, cleaning.typed_roster_from(cleaning.clean_roster(raw.roster)[1]))
 
-    log_path, facts_path = os.path.join(store, "batches"), os.path.join(store, "facts")
-    version, metric_row, note_row = _last_batch(spark, log_path)
     metrics, notes = cleaning.lines_with_id(raw)
-    metrics = metrics.where(F.col("_ord") > metric_row)
-    notes = notes.where(F.col("_ord") > note_row)
+    applied = json.loads(facts.state.mark or "{}")  # per load day: the last metric and note line
     day = utc_date("loaded_at").alias("day")
-    rows = lambda lines, name: lines.groupBy(day).agg(F.max("_ord").alias(name))
-    days = rows(metrics, "m").join(rows(notes, "n"), "day", "full_outer").orderBy("day").collect()  # one row per load day
-    for new in days[:stop_after]:
-        # A load-time range (not the derived day) so the filter reaches the Parquet scan.
-        start = dt.datetime(new.day.year, new.day.month, new.day.day, tzinfo=dt.timezone.utc)
-        in_day = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1)))
-        current = _facts(spark, facts_path, version)
-        version += 1
-        _write_version(apply_delta(current, _delta_profile(metrics.where(in_day), notes.where(in_day))), facts_path, version)
-        metric_row, note_row = max(metric_row, new.m or -1), max(note_row, new.n or -1)
-        batch = spark.createDataFrame([(version, metric_row, note_row)], "version int, metric_row long, note_row long")
-        batch.write.mode("append").parquet(log_path)
-
+    last = lambda lines, name: lines.groupBy(day).agg(F.max("_ord").alias(name))
+    days = last(metrics, "m").join(last(notes, "n"), "day", "full_outer").orderBy("day").collect()  # one row per load day
+    found = [(d.day, applied.get(d.day.isoformat(), [-1, -1]), [-1 if x is None else x for x in (d.m, d.n)]) for d in days]
+    due = [f for f in found if f[2][0] > f[1][0] or f[2][1] > f[1][1]]
+    for step in [due[i : i + days_at_once] for i in range(0, len(due), days_at_once)][:stop_after]:
+        fresh = [lines.where(_newer(step, i)) for i, lines in enumerate((metrics, notes))]
+        applied |= {d.isoformat(): list(map(max, before, now)) for d, before, now in step}
+        facts.add(_delta_profile(*fresh), json.dumps(applied))
 
-def _last_batch(spark: SparkSession, log_path: str) -> tuple[int, int, int]:
-    """Version of the last logged batch, and the last metric and note line it includes."""
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return 0, -1, -1
-    return tuple(log.agg(F.max("version"), F.max("metric_row"), F.max("note_row")).first())
 
+def _newer(step: list[tuple[dt.date, list[int], list[int]]], kind: int) -> Column:
+    """Lines loaded on the days of a step, after the last line applied of each day.
 
-def _facts(spark: SparkSession, path: str, version: int) -> DataFrame | None:
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version") if version else None
+    Load-time ranges (not the derived day), so that the filter reaches the Parquet scan.
+    """
+    wanted = F.lit(False)
+    for day, before, _ in step:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        in_day = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1)))
+        wanted = wanted | (in_day & (F.col("_ord") > before[kind]))
+    return wanted
 
 
 def stored_profile(spark: SparkSession, store: str) -> DataFrame:
-    """The stored roster's profile as of the last logged batch (a version written but never
-    logged, left by a stop, is ignored)."""
-    roster = _latest_version(spark, os.path.join(store, "roster"))[1]
-    facts = _facts(spark, os.path.join(store, "facts"), _last_batch(spark, os.path.join(store, "batches"))[0])
+    """The stored roster's profile as of the last finished step."""
+    roster, facts = (s.read(schema) for s, schema in zip(_stores(spark, store), (ROSTER_SCHEMA, FACTS_SCHEMA)))
     series = lambda field: F.when(F.size(LINES) > 0, F.transform(LINES, lambda x: x[field]))
     reduced = facts.select(
         "student_id",

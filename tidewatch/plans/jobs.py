@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_AS_OF
-from tidewatch.operators import activity, audits, cleaning, enrichment, outcomes, ranking, reports, scoring
+from tidewatch.operators import activity, audits, calibration, cleaning, enrichment, outcomes, ranking, reports, scoring
 from tidewatch.plans import publish
 from tidewatch.plans.pipeline import EngagementRun
-from tidewatch.workspace import output_dir, run_dir
+from tidewatch.workspace import output_dir, run_dir, stash
 from tidewatch.sources.sinks import write_table
 from tidewatch.sources.tables import METRIC_COLUMNS, read_raw_inputs
 
@@ -425,6 +425,21 @@ def intervention_outcomes(spark: SparkSession, tables_dir: str, day: dt.date = d
     return found
 
 
+def weight_recalibration(
+    spark: SparkSession, tables_dir: str, train_day: dt.date = dt.date(2026, 5, 11), test_day: dt.date = dt.date(2026, 5, 18)
+) -> DataFrame:
+    """Component weights that best foretold a week without attendance, tried on a later week."""
+    from tidewatch.plans import history
+
+    run, days = _run(spark, tables_dir), [train_day, test_day]
+    known = history.snapshot_components(run, days).join(
+        outcomes.following_week(run.lines_with_id[0], days), ["student_id", "snapshot_date"], "left"
+    )
+    rated = stash(known.select("snapshot_date", *calibration.COMPONENTS, F.col("active_days").isNull().alias("inactive")), "components")
+    on = lambda day: rated.where(F.col("snapshot_date") == F.lit(day))
+    return calibration.recalibrate(on(train_day), on(test_day), run.params)
+
+
 def campus_weekly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     return reports.campus_weekly_engagement(run.lines_with_id[0], run.typed_roster)
@@ -451,11 +466,11 @@ def roster_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored profile refreshed batch by batch, with a stop and a restart half way."""
+    """Stored profile refreshed step by step, with a stop and a restart half way."""
     from tidewatch.plans import incremental
 
     store = run_dir(spark, "profile_refresh")
-    incremental.refresh_profile(spark, tables_dir, store, stop_after=12)
+    incremental.refresh_profile(spark, tables_dir, store, stop_after=2)
     incremental.refresh_profile(spark, tables_dir, store)
     incremental.refresh_profile(spark, tables_dir, store)  # nothing left: changes nothing
     return incremental.stored_profile(spark, store)

@@ -16,6 +16,9 @@ from tidewatch.functions import is_blank_id, lenient_double, null_token
 from tidewatch.operators.sequence import number_rows
 from tidewatch.streaming.sink import latest_table, upsert_by_key
 
+TABLE_SCHEMA = (
+    "key string, student_id string, missing_row long, session_total_min double, practice_total_q double, attendance_days long"
+)
 TOTALS = ("session_total_min", "practice_total_q", "attendance_days")
 
 
@@ -46,7 +49,7 @@ def totals_query(spark: SparkSession, landing: str, schema, table: str, checkpoi
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current totals, with missing IDs replaced by placeholders in line order."""
-    t = latest_table(spark, table)
+    t = latest_table(spark, table, "key", TABLE_SCHEMA)
     missing = t.where(F.col("missing_row").isNotNull()).withColumn("_k", F.lit(0))
     numbered = number_rows(missing, keys=[("_k", False)], tiebreak="missing_row", out="_n")
     placeholders = numbered.select(F.format_string("UNKNOWN_%03d", F.col("_n")).alias("student_id"), *TOTALS)

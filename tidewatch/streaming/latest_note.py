@@ -38,4 +38,4 @@ def latest_note_query(spark: SparkSession, landing: str, schema, table: str, che
 
 
 def read_latest_notes(spark: SparkSession, table: str) -> DataFrame:
-    return latest_table(spark, table)
+    return latest_table(spark, table, "student_id", "student_id string, latest_note_date date, latest_note_text string")

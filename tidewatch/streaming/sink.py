@@ -1,39 +1,24 @@
-"""A keyed, versioned Parquet table that micro-batches upsert into.
-
-Each micro-batch writes the next version (a partition named by the batch id) from the
-previous version plus the batch's changed keys; a batch replayed after a failure
-rewrites its own partition with the same rows, so the sink is idempotent.
-"""
+"""A keyed table that micro-batches upsert into, writing only the keys that changed."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.plans.store import ChangeStore, newest
+
+
+def _store(spark: SparkSession, path: str, key: str) -> ChangeStore:
+    return ChangeStore(spark, path, newest(key, "_batch"))
+
 
-def latest_table(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.parquet(path)
-    v = t.agg(F.max("batch")).first()[0]
-    return t.where(F.col("batch") == v).drop("batch")
+def latest_table(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
+    """One row per key, as its last micro-batch left it; `schema` has the columns of the table."""
+    return _store(spark, path, key).read(schema).drop("_batch")
 
 
 def upsert_by_key(changes: DataFrame, path: str, key: str, batch_id: int) -> None:
-    spark = changes.sparkSession
-    changes = changes.persist()  # used twice below; recomputing would replay the state update
-    try:
-        t = spark.read.parquet(path)
-        prior = t.where(F.col("batch") < batch_id)
-        v = prior.agg(F.max("batch")).first()[0]
-        current = prior.where(F.col("batch") == v).drop("batch") if v is not None else None
-    except AnalysisException:
-        current = None
-    merged = changes if current is None else current.join(changes.select(key), key, "left_anti").unionByName(changes)
-    (
-        merged.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
-    changes.unpersist()
+    """Store a micro-batch. One that is replayed after a failure, but was stored, is skipped."""
+    store = _store(changes.sparkSession, path, key)
+    if int(store.state.mark or -1) < batch_id:
+        store.add(changes.withColumn("_batch", F.lit(batch_id).cast("long")), str(batch_id))
