@@ -53,7 +53,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
         .agg(F.collect_set("_at").alias("_drops"))
     )
     marked = attach(docs.withColumn("_text", same), drops, ["doc_id", "_text"]).withColumn("_lines", F.split("text", "\n", -1))
-    kept = F.filter("_lines", lambda line, at: ~F.array_contains("_drops", at))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drops"))
+    kept = F.transform(places, lambda at: F.get("_lines", at))
     return marked.withColumns(
         {
             "text": F.when(F.col("_drops").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),

@@ -3,7 +3,8 @@
 Pieces of equal length are interchangeable, so the packing is worked out over the number
 of pieces of each length, a table no larger than the sequence is long. Sequences are
 planned by bin completion: take the longest piece left, search the fillings that go with
-it, repeat the best one as often as pieces last. The pieces then take the planned places
+it, repeat the best one as often as pieces last, and search the last sequences together
+where fewer might do. The pieces then take the planned places
 by their number within their length, wherever they are stored.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -81,13 +83,91 @@ def cut_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def fewest_sequences(left: np.ndarray) -> int:
+    """A number of sequences below which the pieces can't fit.
+
+    Pieces longer than half a sequence never meet. For every limit a, pieces of a up to half a
+    sequence can only fill the room that pieces over half but not over the length less a leave.
+    """
+    room, n = len(left) - 1, np.arange(len(left))
+    count, size = np.cumsum(left), np.cumsum(left * n)
+    half = room // 2
+    a = np.arange(1, half + 1)
+    long = count[-1] - count[half]
+    free = (count[room - a] - count[half]) * room - (size[room - a] - size[half])
+    small = size[half] - size[a - 1]
+    more = np.maximum(0, -(-(small - free) // room))
+    return int(max(-(-size[-1] // room), long + more.max(initial=0)))
+
+
+def fillings(left: np.ndarray, room: int, budget: Iterator[int]) -> Iterator[list[int]]:
+    """Undominated sets of the pieces `left` that go into `room`, longest pieces first.
+
+    A set is dominated if one of its pieces, two of them together, or none, can give way to a
+    longer piece that still fits: whatever packing has the former, has the latter as well.
+    """
+
+    def dominated(chosen: list[int], space: int) -> bool:
+        free = left[: room + 1].copy()
+        for n in chosen:
+            free[n] -= 1
+        one = {0, *chosen}
+        two = {x + y for i, x in enumerate(chosen) for y in chosen[:i]}
+        return any(free[x + 1 : x + space + 1].any() for x in one) or any(free[x : x + space + 1].any() for x in two)
+
+    stack: list[tuple[int, int, list[int]]] = [(room, room, [])]  # room, longest to try next, pieces so far
+    while stack and next(budget, None) is not None:
+        space, longest, chosen = stack.pop()
+        open_to = np.flatnonzero(left[: min(space, longest) + 1])
+        while len(open_to) and chosen.count(int(open_to[-1])) >= left[open_to[-1]]:
+            open_to = open_to[:-1]
+        if len(open_to):
+            n = int(open_to[-1])
+            stack += [(space, n - 1, chosen), (space - n, n, [*chosen, n])]
+        elif not dominated(chosen, space):
+            yield chosen
+
+
+def repack(left: np.ndarray, most: int, budget: Iterator[int]) -> list[list[int]] | None:
+    """Sequences for all pieces `left`, if there is a way with fewer than `most`.
+
+    Bin completion: each level takes the longest piece left and tries the undominated fillings
+    around it, best fit first. A branch is left when its sequences and the fewest that the
+    remaining pieces need are no improvement.
+    """
+    left, bound, best = left.copy(), fewest_sequences(left), None
+
+    def around_longest() -> Iterator[list[int]]:
+        rest = left.copy()
+        longest = int(np.flatnonzero(rest)[-1])
+        rest[longest] -= 1
+        return ([longest, *f] for f in fillings(rest, len(left) - 1 - longest, budget))
+
+    levels, sequences = [around_longest()] if left.any() and bound < most else [], []
+    while levels:
+        if len(sequences) == len(levels):  # back from the level below
+            np.add.at(left, sequences.pop(), 1)
+        filling = next(levels[-1], None)
+        if filling is None:
+            levels.pop()
+            continue
+        np.subtract.at(left, filling, 1)
+        sequences.append(filling)
+        if not left.any():
+            best, most = list(sequences), len(sequences)
+            if most == bound:
+                return best
+        elif len(sequences) + fewest_sequences(left) < most:
+            levels.append(around_longest())
+    return best
+
+
 def best_filling(left: np.ndarray, room: int, steps: int = 2000) -> list[int]:
     """Lengths of pieces that fill `room` best; `left[n]` pieces of length n remain.
 
     Branch and bound, longest pieces first, so the first filling is best fit and the
     incumbent. A branch is left when all pieces still open to it can't waste less than the
-    incumbent does. A filling with room for another piece is dominated by the one that has
-    it, and goes on. After `steps` branches the incumbent is taken as it stands.
+    incumbent does. After `steps` branches the incumbent is taken as it stands.
     """
     lengths = np.flatnonzero(left[: room + 1])
     reach = np.cumsum(lengths * left[lengths])  # ids in all pieces up to each length
@@ -108,13 +188,10 @@ def best_filling(left: np.ndarray, room: int, steps: int = 2000) -> list[int]:
     return best
 
 
-def plan_sequences(counts: np.ndarray) -> np.ndarray:
-    """Places for `counts[n]` pieces of each length n, none over `len(counts) - 1`.
-
-    Rows `(length, first, sequence, offset)`, sorted: pieces of this length numbered from
-    `first` on, up to the next row's, go to `sequence`, `sequence` + 1, ... at `offset`.
-    """
-    left, used, sequence, places = counts.copy(), np.zeros_like(counts), 0, []
+def fill_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:
+    """Fillings and how often each is used: the longest piece left gets its best filling, which
+    is repeated as often as pieces last."""
+    left, plan = counts.copy(), []
     for longest in range(len(counts) - 1, 0, -1):
         while left[longest]:
             left[longest] -= 1
@@ -123,29 +200,57 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
             kinds, needed = np.unique(filling, return_counts=True)
             times = int((left[kinds] // needed).min())
             left[kinds] -= times * needed
-            offset = 0
-            for n in filling:
-                places.append((n, int(used[n]), sequence, offset))
-                used[n] += times
-                offset += n
-            sequence += times
+            plan.append((filling, times))
+    return plan
+
+
+def plan_sequences(counts: np.ndarray, steps: int | None = 20_000, tail: int = 40) -> np.ndarray:
+    """Places for `counts[n]` pieces of each length n, none over `len(counts) - 1`.
+
+    Sequences are filled one by one. If that takes more than the proven least number, the last
+    ones, where the misfits gather, are packed anew together: `tail` of them, for at most
+    `steps` branches. With `steps=None` all sequences are searched to the end, so that the
+    result is the fewest possible; that can take very long for more than some dozen pieces.
+
+    Rows `(length, first, sequence, offset)`, sorted: pieces of this length numbered from
+    `first` on, up to the next row's, go to `sequence`, `sequence` + 1, ... at `offset`.
+    """
+    plan = fill_sequences(counts)
+    if sum(times for _, times in plan) > fewest_sequences(counts):
+        again, last = np.zeros_like(counts), 0
+        kept = list(plan)
+        while kept and (steps is None or last + kept[-1][1] <= tail):
+            filling, times = kept.pop()
+            np.add.at(again, filling, times)
+            last += times
+        better = repack(again, last, count() if steps is None else iter(range(steps)))
+        plan = plan if better is None else kept + [(f, 1) for f in better]
+    used, sequence, places = np.zeros_like(counts), 0, []
+    for filling, times in plan:
+        offset = 0
+        for n in filling:
+            places.append((n, int(used[n]), sequence, offset))
+            used[n] += times
+            offset += n
+        sequence += times
     return np.array(sorted(places), np.int64).reshape(-1, 4)
 
 
-def place_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
+def place_pieces(pieces: DataFrame, length: int = 2048, steps: int | None = 20_000) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces of 1 to `length` ids.
 
     Every piece gets a place; pieces of a sequence follow each other without gaps from 0.
     A piece of full length is a sequence as it stands and stays where it is stored.
     Needs `doc_id`, `piece`, `start` and `length`; other columns pass through. `pieces` is
     written once to the shared folder. Columns named like the new ones are replaced.
+    `steps` bounds the search for fewer sequences; see `plan_sequences`.
     """
     pieces = stash(without(pieces, "sequence_id", "offset"), "pieces")
     counts = np.zeros(length + 1, np.int64)
     full = F.col("length") == length
     for r in pieces.where(~full).groupBy("length").count().collect():  # under `length` rows
         counts[r.length] = r["count"]
-    places = plan_sequences(counts)
+    places = plan_sequences(counts, steps)
     keys = places[:, 0] << 48 | places[:, 1]
 
     @F.arrow_udf("sequence_id long, offset long")

@@ -9,6 +9,8 @@ there does its pattern run. A rule without such trigrams is run on every documen
 from __future__ import annotations
 
 import re
+import re._parser as sre
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -43,28 +45,77 @@ RULES = (
 )
 
 
-def required_strings(pattern: str) -> list[str]:
-    """Lower-case strings of which every match of `pattern` holds at least one.
-
-    Reads the literal start of a pattern: plain characters, optional ones (`_?`) and one
-    level of alternatives in brackets. Stops at the first part that is not literal.
-    """
-    starts, rest = [""], pattern
-    while rest:
-        if m := re.match(r"\(+(?:\?i:|\?:)?([\w?|]+)\)+(?![*+?{])", rest):
-            choices = [x for option in m[1].split("|") for x in required_strings(option)]
-        elif m := re.match(r"(\w)(\?)?(?![*+{])", rest):
-            choices = [m[1].lower(), ""] if m[2] else [m[1].lower()]
-        else:
-            break
-        starts, rest = [a + b for a, b in product(starts, choices)], rest[m.end() :]
-    return starts
+#: Alternatives, each a set of trigrams that must all occur. An empty set asks for nothing.
+Query = frozenset[frozenset[str]]
+ANYTHING: Query = frozenset([frozenset()])
+#: Longer lists of alternatives are given up for weaker ones.
+MOST = 100
+
+
+def simplest(clauses: Iterable[frozenset[str]]) -> Query:
+    """The clauses without those that ask for more than another one does."""
+    kept: list[frozenset[str]] = []
+    for c in sorted(set(clauses), key=len):
+        if not any(k <= c for k in kept):
+            kept.append(c)
+    return frozenset(kept)
+
+
+def holding(strings: Iterable[str]) -> Query:
+    return simplest(frozenset(s[i : i + 3] for i in range(len(s) - 2)) for s in strings)
+
+
+def both(a: Query, b: Query) -> Query:
+    if len(a) * len(b) > MOST:
+        return min((q for q in (a, b) if q != ANYTHING), key=len, default=ANYTHING)
+    return simplest(x | y for x, y in product(a, b))
+
+
+def part_query(op: int, value) -> tuple[set[str] | None, Query]:
+    """What a part of a parsed pattern matches: all its strings in lower case if they are few, or
+    else None, and the trigrams that every match holds."""
+    if op is sre.LITERAL and value < 128:
+        return {chr(value).lower()}, ANYTHING
+    if op in (sre.AT, sre.ASSERT, sre.ASSERT_NOT):  # these match no characters
+        return {""}, ANYTHING
+    if op is sre.IN and len(value) <= 4 and all(o is sre.LITERAL and v < 128 for o, v in value):
+        return {chr(v).lower() for _, v in value}, ANYTHING
+    if op is sre.SUBPATTERN:
+        return sequence_query(value[-1])
+    if op is sre.BRANCH:
+        found = [sequence_query(x) for x in value[1]]
+        strings = None if any(s is None for s, _ in found) else set().union(*(s for s, _ in found))
+        return strings, simplest(c for s, q in found for c in (q if s is None else holding(s)))
+    if op in (sre.MAX_REPEAT, sre.MIN_REPEAT, sre.POSSESSIVE_REPEAT):
+        least, most, inner = value
+        strings, query = sequence_query(inner)
+        if strings is not None and most == 1:
+            return strings | {""} if least == 0 else strings, ANYTHING
+        return None, ANYTHING if least == 0 else query if strings is None else holding(strings)
+    return None, ANYTHING
+
+
+def sequence_query(parts) -> tuple[set[str] | None, Query]:
+    """`part_query` for parts that follow each other."""
+    run, query, whole = {""}, ANYTHING, True
+    for op, value in parts:
+        strings, needed = part_query(op, value)
+        if strings is not None and len(run) * len(strings) <= MOST:
+            run = {a + b for a, b in product(run, strings)}
+            continue
+        query, whole = both(both(query, holding(run)), needed if strings is None else holding(strings)), False
+        run = {""}
+    return (run, ANYTHING) if whole else (None, both(query, holding(run)))
 
 
 def trigram_query(rule: Rule) -> list[list[str]]:
     """Alternatives, each a list of trigrams that must all occur; empty if there are none to ask for."""
-    clauses = [sorted({s[i : i + 3] for i in range(len(s) - 2)}) for s in required_strings(rule.pattern)]
-    return clauses if all(clauses) else []
+    try:
+        strings, query = sequence_query(sre.parse(rule.pattern))
+    except re.error:  # a pattern that only Spark's engine reads is run on every document
+        return []
+    query = query if strings is None else holding(strings)
+    return [] if query == ANYTHING else sorted(map(sorted, query))
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:

@@ -5,9 +5,9 @@ A file is in Arrow's random-access format, and each of its batches holds the sam
 sequences, so sequence i is found by division and read straight from the mapped file:
 
     sequences = TokenFolder(folder)
-    ids, mask = sequences[123_456]     # numpy views of the file, no copies
+    ids, mask = sequences[123_456]     # Arrow arrays that view the file, no copies
 
-Columns: `ids` and `mask` (1 for an id, 0 for padding) as fixed-size lists, and for the
+Columns: `ids` and `mask` (true for an id, false for padding) as fixed-size lists, and for the
 documents that end in a sequence their `doc_ids` and `ends` (the place after their last id).
 Only the last sequence of a file is padded; documents never go on in another file. The
 folder's `index.json` lists the files in order with their ids and sequences. It is written
@@ -40,7 +40,7 @@ BATCH = 256
 
 
 def file_schema(length: int, id_type: pa.DataType) -> pa.Schema:
-    lists = {"ids": pa.list_(id_type, length), "mask": pa.list_(pa.uint8(), length), "doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int32())}
+    lists = {"ids": pa.list_(id_type, length), "mask": pa.list_(pa.bool_(), length), "doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int32())}
     return pa.schema(list(lists.items()))
 
 
@@ -68,7 +68,7 @@ class SequenceFile:
         """Write that many sequences from the front of what is held, padded at the end."""
         size = sequences * self.length
         ids, taken = np.concatenate([*self.held, np.zeros(max(0, size - self.n_held), self.type)]), min(size, self.n_held)
-        mask = (np.arange(size) < taken).astype(np.uint8)
+        mask = np.arange(size) < taken
         done = bisect_right(self.ended, taken, key=lambda e: e[1])
         last = np.array([end for _, end in self.ended[:done]], np.int64) - 1
         offsets = pa.array(np.searchsorted(last // self.length, np.arange(sequences + 1)), pa.int32())
@@ -165,14 +165,14 @@ class TokenReader(DataSourceReader):
             for i in range(file.num_record_batches):
                 batch = file.get_batch(i)
                 length = batch.schema.field("ids").type.list_size
-                ids, mask = (batch[c].flatten().to_numpy() for c in ("ids", "mask"))
+                ids, filled = batch["ids"].flatten().to_numpy(), batch["mask"].flatten().true_count
                 sequence = np.repeat(np.arange(len(batch)), np.diff(batch["ends"].offsets.to_numpy()))
                 ends = sequence * length + batch["ends"].flatten().to_numpy()
                 docs, at = [], 0
                 for end in ends.tolist():
                     docs.append(b"".join([*begun, ids[at:end].astype("<u4").tobytes()]))
                     begun, at = [], end
-                begun.append(ids[at : int(mask.sum())].astype("<u4").tobytes())
+                begun.append(ids[at : filled].astype("<u4").tobytes())
                 sizes = np.array([len(d) // 4 for d in docs], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
@@ -205,13 +205,13 @@ class TokenFolder:
     def __len__(self) -> int:
         return self.first[-1]
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[pa.Array, pa.BooleanArray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
         file = bisect_right(self.first, i) - 1
         batch, row = divmod(i - self.first[file], BATCH)
         found = self.files[file].get_batch(batch)
-        return tuple(found[c][row].values.to_numpy() for c in ("ids", "mask"))
+        return found["ids"][row].values, found["mask"][row].values
 
 
 def write_documents(docs: DataFrame, vocabulary: str, folder: str, length: int = 2048, end_id: int = 2, id_type: str = "uint32") -> None:

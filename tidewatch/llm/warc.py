@@ -43,10 +43,13 @@ HEADERS = {
     "target_uri": "WARC-Target-URI",
     "date": "WARC-Date",
     "refers_to": "WARC-Refers-To",
+    "profile": "WARC-Profile",
     "payload_digest": "WARC-Payload-Digest",
     "payload_length": "X-Payload-Length",
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload binary"
+#: Says of a revisit record that its payload is that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 VERSION = b"WARC/1.1\r\n"
 HTTP_TYPE = b"Content-Type: application/http; msgtype=response\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n"
@@ -218,6 +221,7 @@ def page_records(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         F.when(revisit, urn("_first")).alias("refers_to"),
+        F.when(revisit, SAME_PAYLOAD).alias("profile"),
         F.concat(F.lit("sha256:"), "_digest").alias("payload_digest"),
         F.col("_size").cast("string").alias("payload_length"),
         F.when(~revisit, F.col("payload")).alias("payload"),
