@@ -228,3 +228,20 @@ def test_csv_files_with_different_headers(spark, tmp_path):
     (tmp_path / "d.csv").write_text("student_id\n")
     got = csv_scan(spark, str(tmp_path), ("student_id", "metric_date")).orderBy("_ord").collect()
     assert got == [(0, "S1", "2026-05-01"), (1, "S2", "2026-05-02")]
+
+
+def test_only_files_with_broken_cells_are_read_whole(spark, tmp_path):
+    from tidewatch.sources import csv
+
+    rows = [(f"S{i}", f'a "quoted", cell {i}') for i in range(3000)]
+    plain = "student_id,note_text\n" + "".join(f'{s},"{t.replace(chr(34), chr(34) * 2)}"\n' for s, t in rows)
+    (tmp_path / "a.csv").write_text(plain)
+    (tmp_path / "b.csv").write_text('student_id,note_text\nS1,"two\nlines, ""even"" three\n"\nS2,x\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert sorted(broken for _, broken in csv._files_alike(spark, str(tmp_path))) == [False, True]
+        assert csv._read_alike(spark, [str(tmp_path / "a.csv")], ("student_id",), False).rdd.getNumPartitions() > 4
+        got = csv.csv_scan(spark, str(tmp_path), ("student_id", "note_text")).orderBy("_ord").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == [(i, *r) for i, r in enumerate([*rows, ("S1", 'two\nlines, "even" three\n'), ("S2", "x")])]
