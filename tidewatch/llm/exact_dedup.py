@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tidewatch.llm.columns import ascii_lower, attach, text_of
 from tidewatch.workspace import stash
 
-#: A chunk ends at the first line feed after 1,000 characters, or at 8,000 characters.
-CHUNK = r"(?s).{1000,7999}?\n|.{1,8000}"
+#: After 1,000 characters a chunk ends at the first line feed, or where two characters are the
+#: same as those four places before them, which depends on the last six characters alone and
+#: happens in any script. At 8,000 characters it ends anyway.
+CHUNK = r"(?s).{1000,7994}?(?:\n|(.)(.)..\1\2)|.{1,8000}"
 
 
 def _chunk_hash(chunk: Column, bits: int) -> Column:

@@ -4,7 +4,7 @@ Rows are ordered by a key. The boundaries between shards are found by counting:
 summed below evenly spaced probe keys, the gap that holds each wanted boundary is probed
 again more finely, and so on until every boundary is within tolerance. Only then do rows
 move, once, each to its shard. A key shared by many rows is cut between rows, so a hot
-group never overfills a shard, while small groups of equal keys almost always stay whole.
+group never overfills a shard, while small groups of equal keys stay whole.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ def _gap(key: int | None, lo: int, hi: int) -> Column:
     return inside if key is None else inside & (F.col(KEY) == F.lit(key))
 
 
-def find_splitters(keyed: DataFrame, size: str, n_shards: int, tolerance: float, probes: int) -> list[tuple[int, int]]:
+def find_splitters(
+    keyed: DataFrame, size: str, n_shards: int, tolerance: float, probes: int, group_share: float
+) -> list[tuple[int, int]]:
     """The first `(key, row)` of shards 1, 2, ... so that the bytes below them are near-equal steps.
 
     A boundary is final when the bytes below it are within `tolerance` of a shard's mean
-    size from the target, or no row is left to move across it. Each pass returns at most
+    size from the target, or no row is left to move across it, or it falls on a group of equal
+    keys within `group_share` of a shard, which then stays whole. Each pass returns at most
     `n_shards * probes` sums to the driver, whatever the number of rows.
     """
     top = keyed.agg(F.max(ROW)).first()[0]
@@ -61,7 +64,8 @@ def find_splitters(keyed: DataFrame, size: str, n_shards: int, tolerance: float,
                     at, (c, b, n) = at + b, after
                 start, end = lo + c * step, lo + (c + 1) * step
                 first, last = target - at, at + b - target
-                if min(abs(first), abs(last)) <= tolerance * total / n_shards or n == 1:
+                whole = key is None and step == 1 and b <= group_share * total / n_shards
+                if min(abs(first), abs(last)) <= tolerance * total / n_shards or n == 1 or whole:
                     edge = start if abs(first) <= abs(last) else end
                     found[k] = (edge, 0) if key is None else (key, edge)
                 elif step > 1:
@@ -79,6 +83,7 @@ def shard_by_bytes(
     n_shards: int,
     tolerance: float = 0.001,
     probes: int = 1024,
+    group_share: float = 0.01,
     rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Add `shard` (0 to `n_shards` - 1) and `slot` (gapless from 0 within the shard).
@@ -86,7 +91,8 @@ def shard_by_bytes(
     `key` is any column or expression; its hash orders the rows, so equal keys lie side by
     side. `size` names a column of whole numbers; null counts as 0. Shards hold near-equal
     sums of `size`: each boundary is off by at most `tolerance` of a shard or by the one row
-    it falls on. Null keys are keys like any other, repeated rows are rows of their own, an
+    it falls on, or it lies beside a group of equal keys that holds up to `group_share` of a
+    shard. Only larger groups are cut. Null keys are keys like any other, repeated rows are rows of their own, an
     empty table stays empty, and columns named `shard` or `slot` are replaced. `rows` is
     written once to the shared folder, so narrow it to what the shards should hold.
     """
@@ -101,7 +107,7 @@ def shard_by_bytes(
         "shards",
     )
     shard = F.lit(0)
-    for k, r in find_splitters(keyed, "_shard_size", n_shards, tolerance, probes):
+    for k, r in find_splitters(keyed, "_shard_size", n_shards, tolerance, probes, group_share):
         shard = shard + F.when((F.col(KEY) > k) | ((F.col(KEY) == k) & (F.col(ROW) >= r)), 1).otherwise(0)
     dealt = number_in_groups(keyed.withColumn("shard", shard), ["shard"], [KEY, ROW], "slot", rows_per_task)
     return dealt.drop(KEY, ROW, "_shard_size")

@@ -4,6 +4,8 @@ A fingerprint is 64 majority votes over the hashes of a text's word shingles, so
 texts differ in few bits. Two fingerprints link when at most `max_bits` differ. All such
 links are found by walking a binary trie against itself: pairs of nodes go down together,
 differing bits are added up on the way, and a pair is left as soon as it has too many.
+Of two linked fingerprints, one half differs in at most half of the bits allowed. So there are
+two tries, each led by one half, and few branches of a trie have to meet.
 The first levels are walked once over counts per prefix; each remaining pair of subtries is
 a task of its own. Tasks return a spanning forest of their links, never all pairs.
 """
@@ -16,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import attach, small_batches, text_of, without
@@ -82,9 +84,14 @@ def spread(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_pairs(
+    left: np.ndarray, right: np.ndarray | None, max_bits: int, lead_bits: int = 32
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of fingerprints differing in at most `max_bits` bits, in blocks.
 
+    Pairs of nodes with over `lead_bits` differing bits in the leading half are left early;
+    pairs of fingerprints like that may be missing.
+
     Both inputs are sorted unsigned 64-bit arrays; with `right` None, `left` meets itself.
     A trie node is a range of a sorted array, so the trie is never built.
     """
@@ -128,17 +135,18 @@ def linked_pairs(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> I
             same = [(a, a_half, b, b_half, bits), (a_half, a_end, b_half, b_end, bits)]
             cross = [(a, a_half, b_half, b_end, bits + 1), (a_half, a_end, b, b_half, bits + 1)]
             below = np.concatenate([np.array(x) for x in same + cross], axis=1)
-            live = (below[0] < below[1]) & (below[2] < below[3]) & (below[4] <= max_bits)
+            allowed = max_bits if depth >= 32 else min(lead_bits, max_bits)
+            live = (below[0] < below[1]) & (below[2] < below[3]) & (below[4] <= allowed)
             if one:
                 live &= below[0] <= below[2]
             stack.append((depth + 1, below[:, live]))
 
 
-def forest(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def forest(left: np.ndarray, right: np.ndarray | None, max_bits: int, lead_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what `linked_pairs` connects, one fewer than nodes at most."""
     both = left if right is None else np.concatenate([left, right])
     parent = np.arange(len(both))
-    for i, j in linked_pairs(left, right, max_bits):
+    for i, j in linked_pairs(left, right, max_bits, lead_bits):
         unite(parent, i, j if right is None else j + len(left))
     child = np.flatnonzero(parent != np.arange(len(both)))
     return both[child], both[parent[child]]
@@ -174,18 +182,33 @@ def top_pairs(counts: np.ndarray, node_size: int, max_bits: int) -> tuple[np.nda
     return node_of, pairs
 
 
+def swap_halves(name: str) -> Column:
+    return F.shiftleft(name, 32).bitwiseOR(F.shiftrightunsigned(name, 32)).alias(name)
+
+
 def near_links(prints: DataFrame, max_bits: int = 4, tasks: int = 64, node_size: int = 500_000) -> DataFrame:
     """Links `a, b` between distinct 64-bit `fingerprint` values that connect all those
     within `max_bits` bits of each other, directly or through others.
 
-    `prints` holds each fingerprint once. Subtries hold about a `tasks`-th of them, and no
-    more than `node_size` where 12 bits of prefix can tell them apart.
+    `prints` holds each fingerprint once.
+    """
+    first = lead_links(prints, max_bits, tasks, node_size)
+    second = lead_links(prints.select(swap_halves("fingerprint")), max_bits, tasks, node_size)
+    return first.union(second.select(swap_halves("a"), swap_halves("b")))
+
+
+def lead_links(prints: DataFrame, max_bits: int, tasks: int, node_size: int) -> DataFrame:
+    """The links of `near_links` whose leading 32 bits differ in at most half of `max_bits`.
+
+    Subtries hold about a `tasks`-th of them, and no more than `node_size` where 12 bits of
+    prefix can tell them apart. A fingerprint is then needed in 79 pairs of subtries at most
+    (for 4 bits), however many there are.
     """
     prefix = F.shiftrightunsigned("fingerprint", 64 - TOP_BITS)
     counts = np.zeros(1 << TOP_BITS, np.int64)
     for r in prints.groupBy(prefix.alias("p")).count().collect():
         counts[r.p] = r["count"]
-    node_of, pairs = top_pairs(counts, max(1, min(node_size, int(counts.sum()) // tasks)), max_bits)
+    node_of, pairs = top_pairs(counts, max(1, min(node_size, int(counts.sum()) // tasks)), max_bits // 2)
     flat = np.array([x for p in pairs for x in p]).reshape(-1, 2)
     size = np.array([len(p) for p in pairs], np.int64)
     start = np.cumsum(size) - size
@@ -201,7 +224,7 @@ def near_links(prints: DataFrame, max_bits: int = 4, tasks: int = 64, node_size:
     def link(batches: pa.Table) -> pa.Table:
         f, side = (batches[c].to_numpy() for c in ("f", "side"))
         left, right = (np.sort(f[side == s].view(np.uint64)) for s in (0, 1))
-        a, b = forest(left, right if len(right) else None, max_bits)
+        a, b = forest(left, right if len(right) else None, max_bits, max_bits // 2)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (
