@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.config import DEFAULT_AS_OF
-from tidewatch.operators import activity, audits, calibration, cleaning, enrichment, outcomes, ranking, reports, scoring
+from tidewatch.config import AT_RISK_TIERS, DEFAULT_AS_OF
+from tidewatch.operators import activity, audits, calibration, cleaning, contacts, enrichment, outcomes, ranking, reports, scoring
 from tidewatch.plans import publish
 from tidewatch.plans.pipeline import EngagementRun
 from tidewatch.workspace import output_dir, run_dir, stash
@@ -268,6 +268,23 @@ def message_outbox(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
     return publish.message_outbox(_run(spark, tables_dir, as_of).template_enriched)
 
 
+def contact_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 4) -> DataFrame:
+    """The week's calls (written); students without a facilitator address are also written to
+    the table `unassigned_students`."""
+    plan = _persist(spark, contacts.contact_plan(_run(spark, tables_dir, as_of).at_risk, as_of, days), "contact_plan")
+    _persist(spark, plan.where("facilitator is null").select("student_id", "risk_level"), "unassigned_students")
+    return plan
+
+
+def parent_send_list(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One message per parent phone (written); students whose parent has no usable phone are
+    written to the table `parent_follow_up`."""
+    enriched = _run(spark, tables_dir, as_of).template_enriched.where(F.col("risk_level").isin(*AT_RISK_TIERS))
+    send, follow_up = contacts.parent_messages(stash(enriched.select(*publish.OUTBOX_COLUMNS, "risk_score", "_ord"), "outbox"))
+    _persist(spark, follow_up, "parent_follow_up")
+    return _persist(spark, send, "parent_send_list")
+
+
 def score_breakdown(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return publish.score_breakdown(_run(spark, tables_dir, as_of).template_enriched)
 
