@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import TIERS
 from tidewatch.functions import utc_date
-from tidewatch.operators import activity, scoring
+from tidewatch.operators import activity, forecast, scoring
 from tidewatch.plans.pipeline import EngagementRun
 from tidewatch.sources.tables import read_raw_inputs
+from tidewatch.workspace import stash
 
 
 def windowed_scores(run: EngagementRun) -> DataFrame:
@@ -121,3 +122,20 @@ def student_risk_history(snapshots: DataFrame) -> DataFrame:
         F.transform("_p", lambda x: x["risk_score"]).alias("risk_scores"),
         F.transform("_p", lambda x: x["risk_level"]).alias("risk_levels"),
     )
+
+
+def disengagement_forecast(run: EngagementRun, day: dt.date, weeks: int = 1) -> DataFrame:
+    """Per roster student, the risk score as known at the start of `day` and the probability of
+    no attendance in the week from then on.
+
+    Learned from the `weeks` weeks before `day`, each of which needs two weeks of activity lines
+    before it. Lines loaded from `day` on (UTC) play no part.
+    """
+    days = [day - dt.timedelta(weeks=i) for i in range(weeks + 1)]
+    known = run.lines_with_id[0].where(F.col("loaded_at") < F.lit(_midnight_utc(day)))
+    students = run.typed_roster.select("student_id", F.explode(F.array(*map(F.lit, days))).alias("snapshot_date"))
+    habits = stash(students.join(forecast.weeks_around(known, days), ["student_id", "snapshot_date"], "left").fillna(0), "weeks")
+    today = F.col("snapshot_date") == F.lit(day)
+    model = forecast.fit_forecast(habits.where(~today).withColumn("inactive", F.col("next_week") == 0))
+    scores = snapshot_scores(run, [day]).select("student_id", "risk_score")
+    return scores.join(forecast.forecast(habits.where(today), model), "student_id")

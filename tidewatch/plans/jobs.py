@@ -457,6 +457,13 @@ def weight_recalibration(
     return calibration.recalibrate(on(train_day), on(test_day), run.params)
 
 
+def disengagement_forecast(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 5, 18)) -> DataFrame:
+    """How likely each student is to stay away in the week from `day` on, beside the risk score."""
+    from tidewatch.plans import history
+
+    return history.disengagement_forecast(_run(spark, tables_dir), day)
+
+
 def campus_weekly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     return reports.campus_weekly_engagement(run.lines_with_id[0], run.typed_roster)
