@@ -7,7 +7,7 @@ import pytest
 from tidewatch.plans import jobs, reference_sql
 from tests.oracle import diff, duck
 
-SLOW = {"profile_incremental_refresh", "activity_stream_totals", "note_stream_latest"}
+SLOW = {"absence_alerts", "profile_incremental_refresh", "activity_stream_totals", "note_stream_latest"}
 
 
 @pytest.fixture(scope="module")

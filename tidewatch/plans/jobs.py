@@ -536,3 +536,17 @@ def note_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
         stage()
         stream.latest_note_query(spark, landing, lines.schema, table, ckpt).awaitTermination()
     return stream.read_latest_notes(spark, table)
+
+
+def absence_alerts(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Alerts for students absent for a week, raised by a streaming query over metric lines
+    arriving in two waves, restarted from its checkpoint between them."""
+    from tidewatch.streaming import absence as stream
+
+    base = run_dir(spark, "absence_stream")
+    lines = read_raw_inputs(spark, tables_dir).metrics
+    landing, table, ckpt = base + "/landing", base + "/alerts", base + "/checkpoint"
+    for stage in _arrival_waves(spark, lines, landing):
+        stage()
+        stream.absence_query(spark, landing, lines.schema, table, ckpt).awaitTermination()
+    return stream.read_alerts(spark, table, _run(spark, tables_dir).typed_roster, as_of)
