@@ -45,25 +45,32 @@ def snapshot_components(run: EngagementRun, days: list[dt.date]) -> DataFrame:
     (`snapshot_date`), in one pass over the fact lines.
 
     A line loaded (UTC) on day L is known to every snapshot day D > L. Lines are first
-    reduced per (student, load day): totals, the ends of the series, and the newest note. Each
-    such partial row is then copied to the snapshot days that see it -- at most len(days)
-    copies of a per-student-per-day row, never of a line -- and merged per (student,
-    snapshot day).
+    reduced to one row per student, with the totals and the ends of the series for each first
+    snapshot day that knows them (`known_on`), and so are the newest notes. That row is copied
+    to the snapshot days only after all joins; each day merges what it knows.
     """
-    p = run.params
-    day_arr = F.array(*[F.lit(d) for d in sorted(days)])
-    seen_by = F.explode(F.filter(day_arr, lambda d: d > F.col("load_day"))).alias("snapshot_date")
-
-    metrics, note_lines = (lines.withColumn("load_day", utc_date("loaded_at")) for lines in run.lines_with_id)
-    activity_parts = activity.fold_lines(metrics, ("student_id", "load_day"), p.trend_head, p.trend_tail)
+    p, days = run.params, sorted(days)
+    known_on = F.coalesce(*[F.when(F.col("load_day") < F.lit(d), F.lit(d)) for d in days])
+    metrics, notes = (
+        lines.withColumn("load_day", utc_date("loaded_at")).withColumn("known_on", known_on).where(F.col("known_on").isNotNull())
+        for lines in run.lines_with_id
+    )
     key = F.struct(F.col("note_date").isNotNull().alias("dated"), F.col("note_date").alias("d"), F.col("_ord").alias("o"))
-    notes = note_lines.groupBy("student_id", "load_day").agg(F.max_by("note_date", key).alias("note_date"), F.max(key).alias("note_key"))
-    parts = activity_parts.select("*", seen_by).unionByName(notes.select("*", seen_by), allowMissingColumns=True)
-    known = parts.groupBy("student_id", "snapshot_date").agg(
-        *activity.folded(p.trend_head, p.trend_tail), F.max_by("note_date", "note_key").alias("latest_note_date")
+    newest = notes.groupBy("student_id", "known_on").agg(F.max(key).alias("note"))
+    students = (
+        run.typed_roster.select("student_id", "campus_id")
+        .join(activity.fold_lines_by_day(metrics, days, p.trend_head, p.trend_tail), "student_id", "left")
+        .join(newest.groupBy("student_id").agg(F.collect_list(F.struct("known_on", "note")).alias("_notes")), "student_id", "left")
+        .select("*", F.explode(F.array(*map(F.lit, days))).alias("snapshot_date"))
+    )
+    known = [activity.known_on(parts, "snapshot_date") for parts in ("_totals", "_ends", "_notes")]
+    staged = students.select("student_id", "snapshot_date", "campus_id", *known).select(
+        "student_id",
+        "snapshot_date",
+        "campus_id",
+        *activity.folded_days(p.trend_head, p.trend_tail),
+        F.array_max("_notes.note")["d"].alias("latest_note_date"),
     )
-    roster_days = run.typed_roster.select("student_id", "campus_id", F.explode(day_arr).alias("snapshot_date"))
-    staged = activity.join_activity(roster_days, known, ["student_id", "snapshot_date"])
     return scoring.score_from_ends(staged, F.col("snapshot_date"), p)
 
 
