@@ -69,3 +69,16 @@ def test_campus_outputs_keep_campuses_sharing_a_key(spark):
     assert os.listdir(path).count("path_key=C1_A") == 1
     back = sinks.read_campus_outputs(spark, path).select(*CAMPUS_COLUMNS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_tiny_campuses_are_shared_among_writers(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "CAMPUS_CHUNK", 100)
+    large = spark.range(1, 4001).selectExpr("id AS rank", "'C001' AS campus_id")
+    tiny = spark.range(400).selectExpr("1L AS rank", "concat('UNKNOWN_', id) AS campus_id")
+    path = os.path.join(fresh(), "campus")
+    sinks.write_campus_outputs(large.union(tiny), path, partitions=8)
+    files = [(d, f) for d, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    writers = [f.split("-")[1] for d, f in files if "UNKNOWN_" in d]
+    assert len(writers) == 400 and max(map(writers.count, writers)) < 150
+    in_order = [r.rank for d, f in sorted(files) if d.endswith("=C001") for r in spark.read.parquet(os.path.join(d, f)).collect()]
+    assert in_order == list(range(1, 4001))
