@@ -23,10 +23,17 @@ def _within(column: str, day: Column | dt.date, first: int, last: int) -> Column
 
 def following_week(typed_metrics: DataFrame, days: list[dt.date]) -> DataFrame:
     """Per (student_id, snapshot_date): the active days in the seven from that date on;
-    students without any have no row."""
-    weeks = F.filter(F.array(*map(F.lit, days)), lambda d: _within("metric_date", d, 0, 6))
-    seen = active_days(typed_metrics).select("student_id", F.explode(weeks).alias("snapshot_date"))
-    return seen.groupBy("student_id", "snapshot_date").agg(F.count(F.lit(1)).alias("active_days"))
+    students without any have no row.
+
+    A week is a number with a bit per active day, so repeated lines are merged where they are
+    read and a student is one small row.
+    """
+    days = sorted(set(days))
+    bit = lambda d: F.when(_within("metric_date", d, 0, 6), F.call_function("shiftleft", F.lit(1), F.datediff("metric_date", F.lit(d))))
+    active = typed_metrics.where((F.col("session_attended_min") > 0) & _within("metric_date", days[0], 0, (days[-1] - days[0]).days + 6))
+    weeks = active.groupBy("student_id").agg(*[F.bit_or(bit(d)).alias(f"_{i}") for i, d in enumerate(days)])
+    per_day = F.array(*[F.struct(F.lit(d).alias("snapshot_date"), F.bit_count(f"_{i}").cast("long").alias("active_days")) for i, d in enumerate(days)])
+    return weeks.select("student_id", F.inline(per_day)).where(F.col("active_days") > 0)
 
 
 def risk_backtest(snapshots: DataFrame, typed_metrics: DataFrame, days: list[dt.date]) -> DataFrame:
