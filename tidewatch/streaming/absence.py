@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import is_blank_id, lenient_date, lenient_double, null_token, utc_date
 from tidewatch.plans.store import ChangeStore
+from tidewatch.workspace import stash
 
 ABSENT_AFTER = 7
 #: `days` holds the days attended, each with the day from which that is known.
@@ -52,15 +53,19 @@ def _progress(store: ChangeStore) -> tuple[int, dt.date]:
 
 
 def turns(seen: DataFrame) -> DataFrame:
-    """The days on which a student becomes absent (with the last attendance) or is back (null)."""
-    in_order = Window.partitionBy("student_id").orderBy("known")
-    spans = (
-        seen.select("student_id", F.inline("days"))
-        .groupBy("student_id", "known")
-        .agg(F.max("attended").alias("attended"))
-        .select("student_id", "known", F.max("attended").over(in_order).alias("last"), F.lead("known").over(in_order).alias("next"))
-        .withColumn("before", F.lag("last").over(in_order))
+    """The days on which a student becomes absent (with the last attendance) or is back (null).
+
+    `seen` has one row per student, which is read by itself: no task holds the days of many.
+    """
+    known = F.array_sort(F.array_distinct(F.transform("days", lambda d: d["known"])))
+    latest = lambda among: F.array_max(F.transform(F.filter("days", among), lambda d: d["attended"]))
+    span = lambda day, i: F.struct(
+        day.alias("known"),
+        latest(lambda d: d["known"] <= day).alias("last"),
+        latest(lambda d: d["known"] < day).alias("before"),
+        F.get(known, i + 1).alias("next"),
     )
+    spans = seen.select("student_id", F.inline(F.transform(known, span)))
     first_absent = lambda last: F.date_add(last, ABSENT_AFTER + 1)
     was = F.coalesce(first_absent("before") < F.col("known"), F.lit(False))
     now = first_absent("last") <= F.col("known")
@@ -93,19 +98,18 @@ def take_lines(lines: DataFrame, table: str, batch_id: int) -> None:
     until = max(until, closed)
     sid, attended = null_token("student_id"), lenient_date(null_token("metric_date"))
     known = F.greatest(F.date_add(utc_date("loaded_at"), 1), F.date_add(attended, 1), F.lit(closed + dt.timedelta(days=1)))
-    fresh = (
+    fresh = stash(
         lines.where(~is_blank_id(sid) & (lenient_double(null_token("session_attended_min")) > 0) & attended.isNotNull())
         .groupBy(sid.alias("student_id"), attended.alias("attended"))
         .agg(F.min(known).alias("known"))
         .groupBy("student_id")
-        .agg(F.collect_list(F.struct("known", "attended")).alias("days"))
-        .persist()
+        .agg(F.collect_list(F.struct("known", "attended")).alias("days")),
+        "attended",
     )
     seen = merge_seen(store.read(SEEN_SCHEMA).unionByName(fresh.withColumn("closed", F.lit(closed))))
     raised = turns(seen).where(_between(closed, until)).withColumn("batch", F.lit(batch_id).cast("long"))
     raised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/turns")
     store.add(fresh.withColumn("closed", F.lit(until)), json.dumps({"batch": batch_id, "closed": until.isoformat()}))
-    fresh.unpersist()
 
 
 def absence_query(spark: SparkSession, landing: str, schema, table: str, checkpoint: str):
