@@ -65,3 +65,24 @@ def test_snapshots_of_busy_students_merge_their_blocks(spark, monkeypatch):
     monkeypatch.setattr(activity, "BUSY_LINES", 5)
     assert fold() == whole
     assert whole[0].series_head == [0.0, 1.0, 3.0, 4.0] and whole[0].series_tail == [57.0, 58.0] and whole[0].series_lines == 40
+
+
+def test_every_snapshot_day_reads_the_same_lines_in_bulk_as_day_by_day(spark, monkeypatch):
+    days = [DAY + dt.timedelta(days=i) for i in range(3)]
+    rows = [(i, f"S{i % 7 % 3}", DAY, float(i * 7 % 11), float(i % 4), days[i * 5 % 3]) for i in range(90)] + [(90, "S9", DAY, 4.0, 1.0, days[2])]
+    lines = spark.createDataFrame(rows, LINES + ", known_on date")
+    students = spark.createDataFrame([("S0",), ("S1",), ("S2",), ("S9",), ("none",)], "student_id string")
+
+    def bulk() -> dict:
+        folded = students.join(activity.fold_lines_by_day(lines, days, 4, 2), "student_id", "left")
+        return {(r.student_id, d.snapshot_date): tuple(d)[1:] for r in activity.by_day(folded, days, 4, 2).collect() for d in r["_days"]}
+
+    def single(student: str, day: dt.date) -> tuple:
+        known = [r for r in rows if r[1] == student and r[5] <= day]
+        minutes, n = [r[3] for r in known], len(known)
+        return sum(minutes), sum(r[4] for r in known), sum(m > 0 for m in minutes), n, sum(minutes[:4]) / min(max(n, 1), 4), sum(minutes[-2:]) / 2
+
+    expected = {(s, d): single(s, d) for s in ("S0", "S1", "S2", "S9", "none") for d in days}
+    assert bulk() == expected
+    monkeypatch.setattr(activity, "LONG_SERIES", 5)
+    assert bulk() == expected

@@ -45,33 +45,26 @@ def snapshot_components(run: EngagementRun, days: list[dt.date]) -> DataFrame:
     (`snapshot_date`), in one pass over the fact lines.
 
     A line loaded (UTC) on day L is known to every snapshot day D > L. Lines are first
-    reduced to one row per student, with the totals and the ends of the series for each first
-    snapshot day that knows them (`known_on`), and so are the newest notes. That row is copied
-    to the snapshot days only after all joins; each day merges what it knows.
+    gathered in one row per student, each with the first snapshot day that knows it
+    (`known_on`), and the newest note date of every day. That row is copied to the snapshot
+    days only after all joins.
     """
-    p, days = run.params, sorted(days)
+    p, days = run.params, sorted(set(days))
     known_on = F.coalesce(*[F.when(F.col("load_day") < F.lit(d), F.lit(d)) for d in days])
     metrics, notes = (
-        lines.withColumn("load_day", utc_date("loaded_at")).withColumn("known_on", known_on).where(F.col("known_on").isNotNull())
-        for lines in run.lines_with_id
+        lines.withColumn("load_day", utc_date("loaded_at")).where(F.col("load_day") < F.lit(days[-1])) for lines in run.lines_with_id
     )
-    key = F.struct(F.col("note_date").isNotNull().alias("dated"), F.col("note_date").alias("d"), F.col("_ord").alias("o"))
-    newest = notes.groupBy("student_id", "known_on").agg(F.max(key).alias("note"))
+    newest = [F.max(F.when(F.col("load_day") < F.lit(d), F.col("note_date"))) for d in days]
     students = (
         run.typed_roster.select("student_id", "campus_id")
-        .join(activity.fold_lines_by_day(metrics, days, p.trend_head, p.trend_tail), "student_id", "left")
-        .join(newest.groupBy("student_id").agg(F.collect_list(F.struct("known_on", "note")).alias("_notes")), "student_id", "left")
-        .select("*", F.explode(F.array(*map(F.lit, days))).alias("snapshot_date"))
+        .join(activity.fold_lines_by_day(metrics.withColumn("known_on", known_on), days, p.trend_head, p.trend_tail), "student_id", "left")
+        .join(notes.groupBy("student_id").agg(F.array(*newest).alias("_notes")), "student_id", "left")
     )
-    known = [activity.known_on(parts, "snapshot_date") for parts in ("_totals", "_ends", "_notes")]
-    staged = students.select("student_id", "snapshot_date", "campus_id", *known).select(
-        "student_id",
-        "snapshot_date",
-        "campus_id",
-        *activity.folded_days(p.trend_head, p.trend_tail),
-        F.array_max("_notes.note")["d"].alias("latest_note_date"),
-    )
-    return scoring.score_from_ends(staged, F.col("snapshot_date"), p)
+    seen = activity.by_day(students, days, p.trend_head, p.trend_tail).select("student_id", "campus_id", "_notes", F.explode("_days").alias("_day"))
+    note_of = F.create_map(*[x for i, d in enumerate(days) for x in (F.lit(d), F.lit(i))])
+    staged = seen.select("student_id", "campus_id", "_day.*", F.get("_notes", note_of[F.col("_day.snapshot_date")]).alias("latest_note_date"))
+    trend = scoring.trend_from_means(F.col("series_lines") >= p.trend_tail, F.col("head_mean"), F.col("tail_mean"), p)
+    return scoring.score_students(staged, F.col("snapshot_date"), p, trend_parts=trend).drop("series_lines", "head_mean", "tail_mean")
 
 
 def snapshot_scores(run: EngagementRun, days: list[dt.date]) -> DataFrame:
