@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.plans import jobs
@@ -245,3 +246,19 @@ def test_only_files_with_broken_cells_are_read_whole(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [tuple(r) for r in got] == [(i, *r) for i, r in enumerate([*rows, ("S1", 'two\nlines, "even" three\n'), ("S2", "x")])]
+
+
+def test_export_lines_keep_their_place_without_being_sorted(spark, tmp_path, monkeypatch):
+    from tidewatch.operators import sequence
+    from tidewatch.sources import csv
+
+    monkeypatch.setattr(sequence, "stash", lambda *_: pytest.fail("lines were sorted"))
+    for name in "ab":  # two files made up for the test, each read in several splits
+        (tmp_path / f"{name}.csv").write_text("student_id\n" + "".join(f"{name}{i}\n" for i in range(60)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        lines = csv.csv_scan(spark, str(tmp_path), ("student_id",)).orderBy("_ord").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert [(r["_ord"], r.student_id) for r in lines] == list(enumerate(f"{name}{i}" for name in "ab" for i in range(60)))
