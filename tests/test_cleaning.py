@@ -140,3 +140,11 @@ def test_series_follow_line_order_and_keep_undated(spark):
     assert (s1.session_total_min, s1.practice_total_q, s1.attendance_days) == (60.0, 6.0, 3)
     s9 = prof["S9"]
     assert (s9.session_total_min, s9.attendance_days, s9.daily_session_series) == (0.0, 0, None)
+
+
+def test_lines_without_events_are_dropped_before_events_are_built(spark):
+    raw = raw_inputs(spark, [roster_line(1, "S1")], [(1, "S1", "2026-05-01", "30", "5"), (2, "S1", "bad", "x", "5"), (3, "S1", "2026-05-02", "30", None)])
+    events = cleaning.metric_events(cleaning.clean_inputs(raw).metrics)
+    plan = events._jdf.queryExecution().analyzed().toString().split("\n")
+    assert "Filter" in plan[next(i for i, s in enumerate(plan) if "Generate explode" in s) + 1]
+    assert {(r.row_id, r.type) for r in events.collect()} == {(2, "bad_date"), (2, "type_mismatch"), (3, "missing_numeric")}

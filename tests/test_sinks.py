@@ -82,3 +82,15 @@ def test_tiny_campuses_are_shared_among_writers(spark, monkeypatch):
     assert len(writers) == 400 and max(map(writers.count, writers)) < 150
     in_order = [r.rank for d, f in sorted(files) if d.endswith("=C001") for r in spark.read.parquet(os.path.join(d, f)).collect()]
     assert in_order == list(range(1, 4001))
+
+
+def test_listing_many_campuses_takes_few_tasks(spark, tmp_path):
+    campuses = 4 * spark.sparkContext.defaultParallelism + 8
+    spark.range(campuses).selectExpr("concat('C', id) AS path_key", "id AS rank").repartition(1).write.partitionBy("path_key").parquet(str(tmp_path / "campus"))
+    tracker, setting = spark.sparkContext.statusTracker(), spark.conf.get(sinks.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("campus-listing", "reads campuses")
+    rows = sinks.read_campus_outputs(spark, str(tmp_path / "campus"))
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("campus-listing") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setJobGroup("other", "")
+    assert stages and max(s.numTasks for s in stages) < campuses
+    assert rows.count() == campuses and spark.conf.get(sinks.LISTING_TASKS) == setting
